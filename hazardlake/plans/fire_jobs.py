@@ -276,3 +276,97 @@ def load_reconciliation(spark: SparkSession, data_dir: str, lake_root: str | Non
         "batch_id", F.upper(safe_token("data_id", lowercase=True)).alias("data_id"),
         F.col("request_date").alias("data_date"), F.col("row_count").alias("recorded_rows"))
     return reconcile_loads(recorded, bronze)
+
+
+def fire_batch_ingest(spark: SparkSession, data_dir: str, lake_root: str | None = None,
+                      secret: str = SAMPLE_FEED_KEY) -> DataFrame:
+    """Replay every recorded batch end to end and report one outcome per partition.
+
+    Batches run in order of their first request. A partition (batch_id, data_id) whose
+    availability response is invalid gets one error and its area responses are ignored.
+    An area response whose data date an earlier batch already stored is skipped.
+    Written bodies are landed, rejected bodies quarantined (a failed write is an error),
+    new raw files are appended to Bronze, and each batch's verdict is stored under
+    ``<lake>/audit/verification``. Rerunning over the same responses and lake changes
+    nothing: keys are write-once and Bronze remembers loaded files.
+    """
+    responses = _responses(spark, data_dir)
+    lake = FireLake(spark, lake_root)
+    order = fb.batch_order(responses)
+    avail = fb.parse_availability(responses).groupBy("batch_id", "data_id").agg(
+        F.count_if(~F.col("valid")).alias("availability_errors"))
+    routed = fb.route_payloads(responses).join(avail, ["batch_id", "data_id"], "left")
+    candidates = routed.where(F.coalesce("availability_errors", F.lit(0)) == 0).drop(
+        "availability_errors").withColumn("data_date", F.to_date("request_date"))
+    candidates = candidates.checkpoint(eager=True)
+
+    # Dates stored before a batch: written by an earlier batch in this replay, or already
+    # in the store from an earlier or unknown batch.
+    written_here = candidates.where(F.col("outcome") == "written").select(
+        "data_id", "data_date", F.col("batch_id").alias("stored_by_batch"))
+    listing = lake.stored_dates()
+    if listing is None:
+        raise RuntimeError("raw store listing failed; nothing is fetched")
+    stored = written_here.unionByName(listing.select("data_id", "data_date", "stored_by_batch"))
+    marked = _mark_stored(
+        candidates.select("response_id", "batch_id", "data_id", "data_date"), stored, order)
+    active_ids = marked.where(~F.col("stored")).select("response_id")
+    skipped = candidates.join(marked.where("stored").select("response_id"), "response_id")
+    active = candidates.join(active_ids, "response_id")
+
+    manifest = fb.object_manifest(active).checkpoint(eager=True)
+    landed = lake.land_raw(manifest).select("response_id", F.col("error").alias("raw_error"))
+    quarantined = lake.quarantine(manifest, secret).select(
+        "response_id", F.col("error").alias("quarantine_error"))
+    lake.load_bronze()
+
+    o = (active.select("response_id", "batch_id", "data_id", "outcome", "request_date",
+                       "error_reason")
+         .join(landed, "response_id", "left").join(quarantined, "response_id", "left"))
+    final = (F.when((F.col("outcome") == "written") & F.col("raw_error").isNotNull(), F.lit("error"))
+             .when((F.col("outcome") == "quarantined") & F.col("quarantine_error").isNotNull(),
+                   F.lit("error"))
+             .otherwise(F.col("outcome")))
+    events = o.select("batch_id", "data_id", final.alias("outcome"), "request_date",
+                      F.coalesce("error_reason", "raw_error", "quarantine_error").alias("error_reason"))
+    avail_events = fb.parse_availability(responses).where(~F.col("valid")).select(
+        "batch_id", "data_id", F.lit("error").alias("outcome"),
+        F.lit(None).cast("string").alias("request_date"), F.col("reason").alias("error_reason"))
+    all_events = events.unionByName(avail_events).checkpoint(eager=True)
+    totals = fb.summarize_outcomes(all_events)
+    verdicts = verify_batches(totals, lake.bronze(), responses.select("batch_id").distinct())
+    verdicts.write.mode("overwrite").parquet(f"{lake.root}/audit/verification")
+
+    skipped_dates = skipped.groupBy("batch_id", "data_id").agg(
+        F.sort_array(F.collect_set("request_date")).alias("skipped_dates"))
+    partitions = responses.select("batch_id", "data_id").distinct()
+    per_partition = totals.where(F.col("data_id").isNotNull()).select(
+        "batch_id", "data_id", "written_count", "quarantined_count", "error_count")
+    j = partitions.join(per_partition, ["batch_id", "data_id"], "left").join(
+        skipped_dates, ["batch_id", "data_id"], "left")
+    zero = F.lit(0).cast("long")
+    err = F.coalesce("error_count", zero)
+    return j.select(
+        "batch_id", "data_id",
+        F.when(err > 0, F.lit("error")).otherwise(F.lit("ok")).alias("status"),
+        F.coalesce("written_count", zero).alias("written_count"),
+        F.coalesce("quarantined_count", zero).alias("quarantined_count"),
+        err.alias("error_count"),
+        F.coalesce("skipped_dates", F.array().cast("array<string>")).alias("skipped_dates"),
+    )
+
+
+def fire_fetch(spark: SparkSession, data_dir: str, secret: str = SAMPLE_FEED_KEY) -> DataFrame:
+    """Fetch results of every area request, answered from the recorded responses.
+
+    Rejected requests are never fetched. A missing status is a network fault and any
+    status other than 200 an HTTP error; each affects only its own request. URLs and
+    error texts are redacted before they leave the fetch.
+    """
+    from hazardlake.sources.feed import classify_fetch, replay_fetch
+
+    responses = _responses(spark, data_dir)
+    requests = fb.build_requests(responses).join(
+        responses.select("response_id", "batch_id", "data_id", "request_date"), "response_id")
+    fetched = replay_fetch(requests, responses, secret)
+    return classify_fetch(fetched)
