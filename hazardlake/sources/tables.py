@@ -25,3 +25,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table; the session is switched to UTC first."""
     use_utc(spark)
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
+    """Replay a landed table as a stream through the file source.
+
+    The schema is taken from the table itself. A table stored as a folder of files is
+    read from that folder; a table stored as one file is read from its parent folder
+    with a file-name filter, since the file source needs a folder.
+    """
+    use_utc(spark)
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    if fs.getFileStatus(jpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
