@@ -258,3 +258,119 @@ def column_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fire batch: ingested, invalid and incomplete rows, failed tests."""
     return batch_quality(_bronze(spark, data_dir))
+
+
+# --- reference SQL (DuckDB, tables as views under their names) -------------------------------
+
+def _ws(c: str) -> str:
+    return f"nullif(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '')"
+
+
+def _num_sql(c: str) -> str:
+    t = _ws(c)
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+            f"THEN CAST({t} AS DOUBLE) END")
+
+
+_STAGED_SQL_BODY = f"""
+  SELECT {_num_sql('latitude')} AS latitude, {_num_sql('longitude')} AS longitude,
+         {_num_sql('bright_ti4')} AS bright_ti4, {_num_sql('scan')} AS scan,
+         {_num_sql('track')} AS track,
+         CASE WHEN regexp_full_match({_ws('acq_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST({_ws('acq_date')} AS DATE) END AS acq_date,
+         CASE WHEN regexp_full_match({_ws('acq_time')}, '[0-9]{{1,4}}') THEN lpad({_ws('acq_time')}, 4, '0') END AS _hm,
+         upper({_ws('satellite')}) AS satellite, {_ws('instrument')} AS instrument,
+         lower({_ws('confidence')}) AS confidence, {_ws('version')} AS version,
+         {_num_sql('bright_ti5')} AS bright_ti5, {_num_sql('frp')} AS frp,
+         upper({_ws('daynight')}) AS daynight, data_id, _batch_id, _ingested_at, _source_file,
+         frp AS _src_frp
+  FROM fire_bronze"""
+
+STAGED_FIRES_SQL = f"""
+WITH s AS ({_STAGED_SQL_BODY})
+SELECT latitude, longitude, bright_ti4, scan, track, acq_date,
+       CASE WHEN acq_date IS NOT NULL AND CAST(substr(_hm, 1, 2) AS INT) <= 23
+                 AND CAST(substr(_hm, 3, 2) AS INT) <= 59
+            THEN CAST(acq_date AS TIMESTAMP) + to_hours(CAST(substr(_hm, 1, 2) AS INT))
+                 + to_minutes(CAST(substr(_hm, 3, 2) AS INT)) END AS acq_ts,
+       satellite, instrument, confidence, version, bright_ti5, frp, daynight, data_id,
+       _batch_id, _ingested_at, _source_file
+FROM s"""
+
+SILVER_FIRES_SQL = f"""
+WITH s AS ({_STAGED_SQL_BODY}),
+t AS (
+  SELECT *, CASE WHEN acq_date IS NOT NULL AND CAST(substr(_hm, 1, 2) AS INT) <= 23
+                      AND CAST(substr(_hm, 3, 2) AS INT) <= 59
+                 THEN CAST(acq_date AS TIMESTAMP) + to_hours(CAST(substr(_hm, 1, 2) AS INT))
+                      + to_minutes(CAST(substr(_hm, 3, 2) AS INT)) END AS acq_ts
+  FROM s),
+v AS (
+  SELECT * FROM t
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND acq_ts IS NOT NULL
+    AND satellite IS NOT NULL AND latitude BETWEEN -90 AND 90
+    AND longitude BETWEEN -180 AND 180 AND satellite IN ('N', 'N20', 'N21')
+    AND NOT (_src_frp IS NOT NULL AND (frp IS NULL OR frp < 0))),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY satellite, latitude, longitude, acq_ts
+            ORDER BY _ingested_at DESC, _source_file DESC, frp DESC NULLS LAST) AS rn
+  FROM v)
+SELECT satellite, latitude, longitude, acq_ts, acq_date, bright_ti4, bright_ti5, scan, track,
+       frp, confidence, daynight, version, _batch_id, _source_file
+FROM r WHERE rn = 1"""
+
+BATCH_ROW_COUNTS_SQL = """
+SELECT data_id, _batch_id, count(*) AS row_count FROM fire_bronze GROUP BY data_id, _batch_id"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT satellite, latitude, longitude, acq_date, acq_time, count(*) AS n
+FROM fire_bronze GROUP BY satellite, latitude, longitude, acq_date, acq_time HAVING count(*) > 1"""
+
+LATEST_FIRE_PER_KEY_SQL = """
+SELECT latitude, longitude, bright_ti4, scan, track, acq_date, acq_time, satellite, instrument,
+       confidence, version, bright_ti5, frp, daynight, data_id, _batch_id, _ingested_at,
+       _source_file, _source_system, _batch_date
+FROM (SELECT *, row_number() OVER (PARTITION BY satellite, latitude, longitude, acq_date, acq_time
+                ORDER BY _ingested_at DESC, _source_file DESC, frp DESC NULLS LAST) AS rn
+      FROM fire_bronze) WHERE rn = 1"""
+
+FEED_PROFILE_SQL = """
+SELECT data_id, count(*) AS row_count, count(DISTINCT _batch_id) AS batch_count,
+       count(DISTINCT CASE WHEN satellite IS NOT NULL AND latitude IS NOT NULL
+             AND longitude IS NOT NULL AND acq_date IS NOT NULL AND acq_time IS NOT NULL
+             THEN [satellite, latitude, longitude, acq_date, acq_time] END) AS key_count,
+       min(CASE WHEN regexp_full_match(acq_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           THEN TRY_CAST(acq_date AS DATE) END) AS first_date,
+       max(CASE WHEN regexp_full_match(acq_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           THEN TRY_CAST(acq_date AS DATE) END) AS last_date,
+       count(frp) AS frp_filled, count(*) - count(frp) AS frp_null,
+       count(*) FILTER (WHERE frp IS NOT NULL AND NOT coalesce(
+           regexp_full_match(trim(frp), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+           AND CAST(trim(frp) AS DOUBLE) >= 0, false)) AS frp_invalid
+FROM fire_bronze GROUP BY data_id"""
+
+COLUMN_CHECKS_SQL = f"""
+WITH s AS ({STAGED_FIRES_SQL}),
+c AS (
+  SELECT count(*) FILTER (WHERE latitude IS NULL) AS t0,
+         count(*) FILTER (WHERE longitude IS NULL) AS t1,
+         count(*) FILTER (WHERE acq_date IS NULL) AS t2,
+         count(*) FILTER (WHERE acq_ts IS NULL) AS t3,
+         count(*) FILTER (WHERE satellite IS NULL) AS t4,
+         count(*) FILTER (WHERE satellite NOT IN ('N', 'N20', 'N21')) AS t5,
+         count(*) FILTER (WHERE daynight NOT IN ('D', 'N')) AS t6,
+         count(*) FILTER (WHERE confidence NOT IN ('n', 'l', 'h')) AS t7,
+         count(*) FILTER (WHERE frp < 0) AS t8,
+         count(*) FILTER (WHERE latitude NOT BETWEEN -90 AND 90) AS t9
+  FROM s)
+SELECT test_name, column_name, failures, failures = 0 AS passed FROM (
+  SELECT 'not_null' AS test_name, 'latitude' AS column_name, t0 AS failures FROM c
+  UNION ALL SELECT 'not_null', 'longitude', t1 FROM c
+  UNION ALL SELECT 'not_null', 'acq_date', t2 FROM c
+  UNION ALL SELECT 'not_null', 'acq_ts', t3 FROM c
+  UNION ALL SELECT 'not_null', 'satellite', t4 FROM c
+  UNION ALL SELECT 'accepted_values', 'satellite', t5 FROM c
+  UNION ALL SELECT 'accepted_values', 'daynight', t6 FROM c
+  UNION ALL SELECT 'accepted_values', 'confidence', t7 FROM c
+  UNION ALL SELECT 'frp_non_negative', 'frp', t8 FROM c
+  UNION ALL SELECT 'latitude_range', 'latitude', t9 FROM c)"""
