@@ -307,3 +307,108 @@ def buoy_anomaly_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each anomalous buoy reading, the vessels in the area around that time."""
     flags = anomaly_flags(read_table(spark, data_dir, "buoy_readings"))
     return anomaly_vessels(flags, read_table(spark, data_dir, "vessel_positions"))
+
+
+# --- reference SQL (DuckDB, tables as views under their names) -------------------------------
+
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    return (f"2 * 6371.0088 * asin(sqrt(least(1, greatest(0, "
+            f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) "
+            f"* cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)))))")
+
+
+LATEST_QUAKES_SQL = """
+SELECT quake_id, ts, updated_at, lat, lon, depth_km, magnitude, lower(trim(mag_type)) AS mag_type,
+       region_name
+FROM (SELECT *, row_number() OVER (PARTITION BY quake_id
+                ORDER BY updated_at DESC, arrived_at DESC, action DESC) AS rn FROM quake_events)
+WHERE rn = 1"""
+
+SPATIAL_CELL_KEY_SQL = """
+SELECT position_id, vessel_id,
+       CASE WHEN lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+            THEN CAST(least(floor((lat + 90) / 3), 59) * 120
+                      + ((CAST(floor((lon + 180) / 3) AS BIGINT) % 120 + 120) % 120) AS BIGINT)
+       END AS cell_id
+FROM vessel_positions"""
+
+_CLEAN_NAME = "nullif(regexp_replace(regexp_replace(ship_name, '^\\s+', ''), '[\\s@]+$', ''), '')"
+
+VESSEL_LATEST_SQL = f"""
+WITH v AS (
+  SELECT vessel_id, ts, lat, lon, sog, row_number() OVER (PARTITION BY vessel_id
+         ORDER BY ts DESC, arrived_at DESC, position_id DESC) AS rn
+  FROM vessel_positions WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+n AS (
+  SELECT vessel_id, name FROM (
+    SELECT vessel_id, {_CLEAN_NAME} AS name, row_number() OVER (PARTITION BY vessel_id
+           ORDER BY ts DESC, arrived_at DESC, position_id DESC) AS rn
+    FROM vessel_positions WHERE {_CLEAN_NAME} IS NOT NULL) WHERE rn = 1),
+c AS (SELECT vessel_id, count(DISTINCT position_id) AS reports FROM vessel_positions GROUP BY 1)
+SELECT v.vessel_id, v.ts, v.lat, v.lon, v.sog, c.reports, n.name AS ship_name
+FROM v JOIN c USING (vessel_id) LEFT JOIN n USING (vessel_id) WHERE v.rn = 1"""
+
+TRACK_QUALITY_SQL = f"""
+SELECT vessel_id, count(*) AS reports, count(*) - count(DISTINCT position_id) AS repeats,
+       count(*) FILTER (WHERE NOT (lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180))
+         AS invalid_positions,
+       count(*) FILTER (WHERE arrived_at > ts + INTERVAL 24 HOUR) AS late,
+       count(*) FILTER (WHERE arrived_at < ts) AS skewed,
+       count(*) FILTER (WHERE heading = 511) AS unknown_heading,
+       count(DISTINCT upper({_CLEAN_NAME})) AS names
+FROM vessel_positions GROUP BY vessel_id"""
+
+DENSITY_GRID_SQL = """
+WITH p AS (
+  SELECT DISTINCT ON (position_id) position_id, vessel_id, CAST(ts AS DATE) AS day,
+         CAST(least(floor(lat + 90), 179) * 360 + ((CAST(floor(lon + 180) AS BIGINT) % 360 + 360) % 360)
+              AS BIGINT) AS cell_id
+  FROM vessel_positions WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+v AS (SELECT cell_id, day, vessel_id, count(*) AS n FROM p GROUP BY ALL)
+SELECT cell_id, day, sum(n) AS positions, count(*) AS vessels, max(n) / sum(n) AS hot_share
+FROM v GROUP BY cell_id, day"""
+
+QUAKE_VESSEL_PROXIMITY_SQL = f"""
+WITH q AS (SELECT * FROM ({LATEST_QUAKES_SQL}) WHERE magnitude >= 5.0),
+p AS (SELECT DISTINCT ON (position_id) * FROM vessel_positions
+      WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+j AS (SELECT q.quake_id, p.position_id, p.vessel_id,
+             {haversine_sql('q.lat', 'q.lon', 'p.lat', 'p.lon')} AS distance_km,
+             (epoch_us(p.ts) - epoch_us(q.ts)) / 1e6 AS gap
+      FROM q, p)
+SELECT quake_id, position_id, vessel_id, distance_km, CAST(trunc(gap) AS BIGINT) AS gap_seconds
+FROM j WHERE distance_km <= 300 AND abs(gap) <= 6 * 3600"""
+
+QUAKE_VESSEL_EXPOSURE_SQL = f"""
+WITH q AS (SELECT * FROM ({LATEST_QUAKES_SQL}) WHERE magnitude >= 5.0
+           AND ts >= TIMESTAMP '2026-11-08 00:00:00' AND ts <= TIMESTAMP '2026-11-11 00:00:00'),
+pairs AS ({QUAKE_VESSEL_PROXIMITY_SQL})
+SELECT q.quake_id, q.ts, q.lat, q.lon, q.magnitude, q.depth_km,
+       count(DISTINCT pairs.vessel_id) AS vessel_count,
+       min(abs(pairs.gap_seconds)) AS nearest_gap_seconds, min(pairs.distance_km) AS min_distance_km
+FROM q LEFT JOIN pairs USING (quake_id)
+GROUP BY q.quake_id, q.ts, q.lat, q.lon, q.magnitude, q.depth_km"""
+
+BUOY_FLAGS_SQL = """
+WITH k AS (
+  SELECT station_id, ts, lat, lon,
+         CASE WHEN wave_height <> 99.0 THEN wave_height END AS wave_height,
+         CASE WHEN pressure <> 9999.0 THEN pressure END AS pressure
+  FROM (SELECT *, row_number() OVER (PARTITION BY station_id, ts
+                  ORDER BY arrived_at DESC, reading_id DESC) AS rn FROM buoy_readings) WHERE rn = 1),
+b AS (
+  SELECT r.station_id, r.ts, r.wave_height, r.pressure,
+         count(h.wave_height) AS wn, avg(h.wave_height) AS wm, stddev_samp(h.wave_height) AS ws,
+         count(h.pressure) AS pn, avg(h.pressure) AS pm, stddev_samp(h.pressure) AS ps
+  FROM k r LEFT JOIN k h ON h.station_id = r.station_id AND h.ts >= r.ts - INTERVAL 7 DAY
+                        AND h.ts < r.ts
+  GROUP BY r.station_id, r.ts, r.wave_height, r.pressure),
+z AS (
+  SELECT station_id, ts, wave_height,
+         CASE WHEN wave_height IS NOT NULL AND wn >= 5 AND ws > 0 THEN (wave_height - wm) / ws END AS wave_z,
+         pressure,
+         CASE WHEN pressure IS NOT NULL AND pn >= 5 AND ps > 0 THEN (pressure - pm) / ps END AS pressure_z
+  FROM b)
+SELECT station_id, ts, wave_height, wave_z, abs(wave_z) > 3 AS wave_flag, pressure, pressure_z,
+       abs(pressure_z) > 3 AS pressure_flag
+FROM z"""
