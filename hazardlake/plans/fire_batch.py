@@ -46,17 +46,17 @@ def parse_availability(responses: DataFrame) -> DataFrame:
     trimmed = F.regexp_replace(text, r"(\r?\n)\z", "")
     lines = F.split(trimmed, r"\r?\n", -1)
     rest = F.filter(F.slice(lines, 2, 1_000_000), lambda x: x != "")
-    fields = F.split(F.element_at(rest, 1), ",", -1)
-    min_d = loose_iso_date(F.element_at(fields, 2))
-    max_d = loose_iso_date(F.element_at(fields, 3))
+    fields = F.split(F.try_element_at(rest, F.lit(1)), ",", -1)
+    min_d = loose_iso_date(F.try_element_at(fields, F.lit(2)))
+    max_d = loose_iso_date(F.try_element_at(fields, F.lit(3)))
     ok_status = F.col("status_code").isNotNull() & (F.col("status_code") == 200)
     reason = (
         F.when(~ok_status | F.col("status_code").isNull(), F.lit("http"))
         .when(F.col("body").isNull() | ~F.is_valid_utf8(text), F.lit("not_utf8"))
-        .when(F.element_at(lines, 1) != AVAILABILITY_HEADER, F.lit("bad_header"))
+        .when(~F.try_element_at(lines, F.lit(1)).eqNullSafe(F.lit(AVAILABILITY_HEADER)), F.lit("bad_header"))
         .when(F.size(rest) != 1, F.lit("row_count"))
         .when(F.size(fields) != 3, F.lit("field_count"))
-        .when(~F.element_at(fields, 1).eqNullSafe(F.col("data_id")), F.lit("wrong_data_id"))
+        .when(~F.try_element_at(fields, F.lit(1)).eqNullSafe(F.col("data_id")), F.lit("wrong_data_id"))
         .when(min_d.isNull() | max_d.isNull(), F.lit("bad_date"))
     )
     out = r.select(
@@ -237,7 +237,7 @@ def object_manifest(routed: DataFrame) -> DataFrame:
         "response_id", F.col("outcome").alias("kind"), name.alias("name"), key.alias("key"),
         metadata.alias("metadata"), "batch_id", "data_id", "request_date",
         ingest_date.alias("ingest_date"), "row_count", "check_reason", "bad_record",
-        "url", "status_code", "body",
+        "url", "status_code", "requested_at", "body",
     )
 
 

@@ -111,8 +111,13 @@ class FireLake:
                  "row_count", "error")
 
     def quarantine(self, manifest: DataFrame, secret: str | None) -> DataFrame:
-        """Store one JSON envelope per quarantined payload; envelope rows plus error."""
-        env = envelopes(manifest, fb.SOURCE_SYSTEM, secret).checkpoint(eager=True)
+        """Store one JSON envelope per quarantined payload; envelope rows plus error.
+
+        The rejection time is the time the payload was received, so a rerun rebuilds the
+        same envelope bytes and the write-once store treats it as already written.
+        """
+        env = envelopes(manifest, fb.SOURCE_SYSTEM, secret,
+                        rejected_at=F.col("requested_at")).checkpoint(eager=True)
         result = write_named_files(
             env.withColumn("data", F.encode("json", "UTF-8")), self.root,
             "response_id", "key", "data").checkpoint(eager=True)
