@@ -12,22 +12,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                   earliest: bool = False) -> DataFrame:
+                   earliest: bool = False, where: Column | None = None) -> DataFrame:
     """One row per ``keys``: the greatest by ``order`` (the least when ``earliest``).
 
     Nulls in ``order`` sort lowest. Null key values form their own group. Returns the
-    input columns in their original order.
+    input columns in their original order. Rows failing ``where`` take no part; the
+    condition is applied inside the aggregate rather than as a filter before it, so the
+    expressions it shares with the row values are computed once.
     """
     keys, order = list(keys), list(order)
     rest = [c for c in df.columns if c not in keys and c not in order]
     fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)] + [F.col(c) for c in rest]
     pick = F.min if earliest else F.max
-    agg = df.groupBy(*keys).agg(pick(F.struct(*fields)).alias("_v"))
+    value = F.struct(*fields)
+    if where is not None:
+        value = F.when(where, value)
+    agg = df.groupBy(*keys).agg(pick(value).alias("_v"))
+    if where is not None:
+        agg = agg.where(F.col("_v").isNotNull())
     cols = []
     for c in df.columns:
         if c in keys:

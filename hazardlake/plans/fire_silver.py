@@ -36,8 +36,12 @@ SILVER_COLUMNS = [
 ]
 
 
+# White-space characters trimmed from every source value (those of Java's \s).
+WHITESPACE = " \t\n\u000b\f\r"
+
+
 def _text(col: str) -> Column:
-    c = F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
+    c = F.btrim(F.col(col), F.lit(WHITESPACE))
     return F.when(c != "", c)
 
 
@@ -59,8 +63,7 @@ def _acq_ts(date_col: Column, time_text: Column) -> Column:
 def stage_with_source(bronze: DataFrame) -> DataFrame:
     """Staged columns plus the raw Bronze values the row quarantine reports."""
     acq_date_text = _text("acq_date")
-    acq_date = F.when(acq_date_text.rlike(ISO_DATE_PATTERN),
-                      F.try_to_date(acq_date_text, "yyyy-MM-dd"))
+    acq_date = F.when(acq_date_text.rlike(ISO_DATE_PATTERN), acq_date_text.try_cast("date"))
     return bronze.select(
         _number("latitude").alias("latitude"),
         _number("longitude").alias("longitude"),
@@ -132,8 +135,10 @@ def accepted_rows(bronze: DataFrame) -> DataFrame:
 
 def build_silver(bronze: DataFrame) -> DataFrame:
     """One row per detection key, the most recently ingested version kept."""
-    rows = accepted_rows(bronze).select(*SILVER_COLUMNS, "_ingested_at")
-    latest = latest_per_key(rows, DETECTION_KEY, VERSION_ORDER)
+    rows = with_rejection(stage_with_source(bronze)).select(
+        *SILVER_COLUMNS, "_ingested_at", "_kind")
+    latest = latest_per_key(rows, DETECTION_KEY, VERSION_ORDER,
+                            where=F.col("_kind") != "invalid")
     return latest.select(*SILVER_COLUMNS)
 
 
