@@ -19,7 +19,7 @@ from hazardlake.functions.geo import cell_id, valid_position
 from hazardlake.operators.latest import latest_per_key
 from hazardlake.operators.proximity import proximity_join
 from hazardlake.operators.regions import assign_regions
-from hazardlake.operators.windows import DAY_US, sessionize, trailing_stats
+from hazardlake.operators.windows import DAY_US, sessions, trailing_stats
 from hazardlake.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 11, 11, 0, 0, 0)
@@ -204,12 +204,8 @@ def distinct_valid_positions(positions: DataFrame) -> DataFrame:
 
 def voyage_sessions(positions: DataFrame, gap_minutes: float = 60.0) -> DataFrame:
     """Activity sessions per vessel, split where reports pause longer than the gap."""
-    p = distinct_valid_positions(positions).select("vessel_id", "ts", "sog")
-    s = sessionize(p, "vessel_id", "ts", gap_minutes * 60.0, DAY_US)
-    return s.groupBy("vessel_id", "session_start").agg(
-        F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("positions"),
-        F.max("sog").alias("max_sog")).select(
-        "vessel_id", "session_start", "session_end", "positions", "max_sog")
+    p = valid_positions(positions).select("vessel_id", "ts", "sog", "position_id")
+    return sessions(p, "vessel_id", "ts", gap_minutes * 60.0, "sog", DAY_US, dedup_col="position_id")
 
 
 def vessel_voyage_sessions(spark: SparkSession, data_dir: str, gap_minutes: float = 60.0) -> DataFrame:
