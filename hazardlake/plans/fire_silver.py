@@ -318,7 +318,11 @@ v AS (
     AND NOT (_src_frp IS NOT NULL AND (frp IS NULL OR frp < 0))),
 r AS (
   SELECT *, row_number() OVER (PARTITION BY satellite, latitude, longitude, acq_ts
-            ORDER BY _ingested_at DESC, _source_file DESC, frp DESC NULLS LAST) AS rn
+            ORDER BY _ingested_at DESC, _source_file DESC, frp DESC NULLS LAST,
+                     acq_date DESC NULLS LAST, bright_ti4 DESC NULLS LAST,
+                     bright_ti5 DESC NULLS LAST, scan DESC NULLS LAST, track DESC NULLS LAST,
+                     confidence DESC NULLS LAST, daynight DESC NULLS LAST,
+                     version DESC NULLS LAST, _batch_id DESC NULLS LAST) AS rn
   FROM v)
 SELECT satellite, latitude, longitude, acq_ts, acq_date, bright_ti4, bright_ti5, scan, track,
        frp, confidence, daynight, version, _batch_id, _source_file
@@ -336,7 +340,13 @@ SELECT latitude, longitude, bright_ti4, scan, track, acq_date, acq_time, satelli
        confidence, version, bright_ti5, frp, daynight, data_id, _batch_id, _ingested_at,
        _source_file, _source_system, _batch_date
 FROM (SELECT *, row_number() OVER (PARTITION BY satellite, latitude, longitude, acq_date, acq_time
-                ORDER BY _ingested_at DESC, _source_file DESC, frp DESC NULLS LAST) AS rn
+                ORDER BY _ingested_at DESC, _source_file DESC, frp DESC NULLS LAST,
+                         bright_ti4 DESC NULLS LAST, scan DESC NULLS LAST, track DESC NULLS LAST,
+                         instrument DESC NULLS LAST, confidence DESC NULLS LAST,
+                         version DESC NULLS LAST, bright_ti5 DESC NULLS LAST,
+                         daynight DESC NULLS LAST, data_id DESC NULLS LAST,
+                         _batch_id DESC NULLS LAST, _source_system DESC NULLS LAST,
+                         _batch_date DESC NULLS LAST) AS rn
       FROM fire_bronze) WHERE rn = 1"""
 
 FEED_PROFILE_SQL = """
