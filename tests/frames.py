@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -49,16 +49,32 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(round(x, 4) if isinstance(x, float) else x for x in row))
+
+
 def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_sort_key)
 
 
 def rows_of_sql(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got: list[tuple], want: list[tuple]) -> bool:
+    return len(got) == len(want) and all(_close(a, b) for a, b in zip(got, want))
 
 
 def assert_same(df, con, sql: str) -> None:
     got, want = rows_of_spark(df), rows_of_sql(con, sql)
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     for a, b in zip(got, want):
-        assert a == b, f"Spark {a} != SQL {b}"
+        assert _close(a, b), f"Spark {a} != SQL {b}"
