@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazardlake.session import checkpoint_root
+
 
 def _rounds(edges: DataFrame, labels: DataFrame, max_rounds: int) -> DataFrame:
     for _ in range(max_rounds):
@@ -47,6 +49,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
     ``vertices`` has one column ``id``; ``edges`` has ``src`` and ``dst`` (undirected).
     """
+    checkpoint_root(vertices.sparkSession)
     ids = vertices.select(F.col("id").alias("vid")).distinct().withColumn(
         "n", F.monotonically_increasing_id()).checkpoint(eager=True)
     numbered = edges.join(ids.select(F.col("vid").alias("src"), F.col("n").alias("a")), "src") \

@@ -20,6 +20,7 @@ from hazardlake.operators.latest import latest_per_key
 from hazardlake.operators.proximity import proximity_join
 from hazardlake.operators.regions import assign_regions
 from hazardlake.operators.windows import DAY_US, sessions, trailing_stats
+from hazardlake.session import checkpoint_root
 from hazardlake.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 11, 11, 0, 0, 0)
@@ -113,6 +114,7 @@ def reconcile_quakes(seismic: DataFrame, alert_events: DataFrame, max_seconds: f
     Each side picks its best candidate by smallest distance, then time gap, then id;
     a pair is kept when each side picked the other. The seismic feed's values win.
     """
+    checkpoint_root(seismic.sparkSession)
     s = seismic.select("quake_id", "ts", "lat", "lon", "magnitude")
     a = alert_events.select("event_id", "ts", "lat", "lon", "magnitude")
     pairs = proximity_join(a, s, max_km, max_seconds).where(

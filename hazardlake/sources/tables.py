@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazardlake.session import use_utc
+from hazardlake.session import checkpoint_root, use_utc
 
 FEED_TABLES = (
     "fire_responses", "fire_bronze", "bus_messages", "quake_events", "vessel_positions",
@@ -22,8 +22,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table; the session is switched to UTC first."""
+    """Read one landed table; the session is switched to UTC and its checkpoint folder
+    resolved first (jobs cut lineage with checkpoints)."""
     use_utc(spark)
+    checkpoint_root(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
