@@ -26,6 +26,17 @@ FIRE_COLUMNS = (
 # Largest body accepted, in bytes (20 MiB).
 MAX_BODY_BYTES = 20 * 1024 * 1024
 
+# Bodies per Arrow batch sent to Python: 16 bodies of at most 20 MiB bound a batch to
+# about 320 MiB, where the default of 10,000 rows could ask for hundreds of gigabytes.
+BODIES_PER_ARROW_BATCH = 16
+
+
+def limit_body_batches(spark) -> None:
+    """Cap the Arrow batch size for jobs whose rows carry whole response bodies."""
+    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
+    if current > BODIES_PER_ARROW_BATCH:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BODIES_PER_ARROW_BATCH))
+
 CHECK_TYPE = T.StructType([
     T.StructField("reason", T.StringType()),
     T.StructField("row_count", T.LongType()),

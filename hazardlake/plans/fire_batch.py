@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardlake.functions.csvcheck import MAX_BODY_BYTES, validate_body
+from hazardlake.functions.csvcheck import MAX_BODY_BYTES, limit_body_batches, validate_body
 from hazardlake.functions.text import (
     batch_date, loose_iso_date, safe_token, strict_iso_date,
 )
@@ -129,6 +129,7 @@ def build_requests(responses: DataFrame) -> DataFrame:
 
 def validate_payloads(responses: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> DataFrame:
     """Structure check of each area body fetched with status 200."""
+    limit_body_batches(responses.sparkSession)
     r = responses.where((F.col("kind") == "area") & (F.col("status_code") == 200))
     checked = r.select("response_id", validate_body("body", max_bytes).alias("c"))
     valid = F.col("c.reason").isNull()
@@ -146,6 +147,7 @@ def route_payloads(responses: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> Dat
     Besides the outcome, ``error_reason`` names the request reason, ``network`` or
     ``http_<status>`` for errors, and ``check_reason`` the structural reason.
     """
+    limit_body_batches(responses.sparkSession)
     area = responses.where(F.col("kind") == "area")
     req = build_requests(responses).select(
         "response_id", "accepted", F.col("reason").alias("request_reason"))
