@@ -410,3 +410,21 @@ z AS (
 SELECT station_id, ts, wave_height, wave_z, abs(wave_z) > 3 AS wave_flag, pressure, pressure_z,
        abs(pressure_z) > 3 AS pressure_flag
 FROM z"""
+
+
+def region_visits(positions: DataFrame, regions: DataFrame, gap_minutes: float = 60.0) -> DataFrame:
+    """Visits of vessels to watched regions: per (vessel, region), positions inside the
+    region grouped into visits that end when reports inside pause longer than the gap."""
+    p = valid_positions(positions).select("vessel_id", "ts", "lat", "lon", "sog", "position_id")
+    inside = assign_regions(p, regions, "lat", "lon", keep_unmatched=False)
+    keyed = inside.select(F.struct("vessel_id", "region_id").alias("_vr"), "ts", "sog", "position_id")
+    s = sessions(keyed, "_vr", "ts", gap_minutes * 60.0, "sog", DAY_US, dedup_col="position_id")
+    return s.select(F.col("_vr.vessel_id").alias("vessel_id"), F.col("_vr.region_id").alias("region_id"),
+                    F.col("session_start").alias("entered_at"), F.col("session_end").alias("left_at"),
+                    "positions", "max_sog")
+
+
+def vessel_region_visits(spark: SparkSession, data_dir: str, gap_minutes: float = 60.0) -> DataFrame:
+    """Each vessel's visits to watched regions with entry and exit times."""
+    return region_visits(read_table(spark, data_dir, "vessel_positions"),
+                         read_table(spark, data_dir, "watch_regions"), gap_minutes)

@@ -66,3 +66,29 @@ def test_region_hazard_daily_counts_are_positive(spark, mid_dir):
     for r in rows:
         assert r.region_id is not None
         assert r.fires + r.quakes + r.vessels + r.buoy_flags + r.disaster_events > 0
+
+
+def test_region_visits_brute_force(spark, mid_dir):
+    from hazardlake.operators.regions import assign_regions
+
+    got = sorted(tuple(r) for r in marine.vessel_region_visits(spark, mid_dir).collect())
+    p = marine.valid_positions(spark.read.parquet(f"{mid_dir}/vessel_positions.parquet")) \
+        .dropDuplicates(["position_id"])
+    inside = assign_regions(p, spark.read.parquet(f"{mid_dir}/watch_regions.parquet"), "lat", "lon",
+                            keep_unmatched=False).collect()
+    groups = {}
+    for r in inside:
+        groups.setdefault((r.vessel_id, r.region_id), []).append((r.ts, r.sog))
+    want = []
+    for (v, reg), pts in groups.items():
+        pts.sort(key=lambda x: x[0])
+        cur = [pts[0]]
+        for a, b in zip(pts, pts[1:]):
+            if (b[0] - a[0]).total_seconds() > 3600:
+                want.append((v, reg, cur))
+                cur = []
+            cur.append(b)
+        want.append((v, reg, cur))
+    want = sorted((v, reg, s[0][0], s[-1][0], len(s),
+                   max([x[1] for x in s if x[1] is not None], default=None)) for v, reg, s in want)
+    assert got == want
