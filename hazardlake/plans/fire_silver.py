@@ -157,7 +157,7 @@ def profile_bronze(bronze: DataFrame) -> DataFrame:
     """Rows, batches, keys, date range and frp health per data id."""
     acq = F.col("acq_date")
     real_date = F.when(acq.rlike(ISO_DATE_PATTERN), F.try_to_date(acq, "yyyy-MM-dd"))
-    frp_text = F.trim(F.col("frp"))
+    frp_text = F.btrim(F.col("frp"), F.lit(WHITESPACE))
     frp_ok = F.when(frp_text.rlike(PLAIN_DECIMAL_PATTERN), frp_text.cast("double")) >= 0
     return bronze.groupBy("data_id").agg(
         F.count(F.lit(1)).alias("row_count"),
