@@ -163,3 +163,24 @@ def test_batch_ingest_rerun_and_no_key(spark, mid_dir, tmp_path):
         for name in files:
             with open(os.path.join(folder, name), "rb") as f:
                 assert key not in f.read(), os.path.join(folder, name)
+
+
+def test_bronze_load_line_ends_bom_and_quotes(spark, tmp_path):
+    import os
+
+    from hazardlake.sources import raw_store
+
+    root = str(tmp_path / "lake")
+    folder = os.path.join(root, "raw/api/nasa_firms_fires/ingest_date=2026-11-08",
+                          "nasa_firms_fires_20261108T060000Z_0123456789ab")
+    os.makedirs(folder)
+    row = '1.5,2.5,300,0.5,0.5,2026-11-07,7,N,VIIRS,n,2.0NRT,290,"5,1",N'
+    with open(os.path.join(folder, "viirs_snpp_nrt_2026-11-07.csv"), "wb") as f:
+        f.write(("﻿" + HEADER + "\r\n" + row + "\r\n" + row.replace('"5,1"', '""') + "\r\n").encode())
+    raw_store.load_bronze(spark, root, root + "/bronze", root + "/ckpt", "nasa_firms_fires")
+    rows = sorted(raw_store.read_bronze(spark, root + "/bronze").collect(), key=lambda r: str(r.frp))
+    assert [(r.latitude, r.frp, r.daynight) for r in rows] == [("1.5", "5,1", "N"), ("1.5", None, "N")]
+    assert {r.data_id for r in rows} == {"VIIRS_SNPP_NRT"}
+    assert {str(r._batch_date) for r in rows} == {"2026-11-08"}
+    raw_store.load_bronze(spark, root, root + "/bronze", root + "/ckpt", "nasa_firms_fires")
+    assert raw_store.read_bronze(spark, root + "/bronze").count() == 2

@@ -27,6 +27,7 @@ def test_reports_match_sql(spark, mid_dir):
     assert_same(reports.source_api_health(spark, mid_dir), con, reports.API_HEALTH_SQL)
     assert_same(reports.late_arrival_report(spark, mid_dir), con, reports.LATE_ARRIVAL_SQL)
     assert_same(reports.key_integrity_checks(spark, mid_dir), con, reports.KEY_INTEGRITY_SQL)
+    assert_same(reports.feed_freshness(spark, mid_dir), con, reports.FEED_FRESHNESS_SQL)
 
 
 def test_disaster_history_matches_sql(spark, mid_dir):
