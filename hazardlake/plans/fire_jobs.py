@@ -319,7 +319,7 @@ def fire_batch_ingest(spark: SparkSession, data_dir: str, lake_root: str | None
     skipped = candidates.join(marked.where("stored").select("response_id"), "response_id")
     active = candidates.join(active_ids, "response_id")
 
-    manifest = fb.object_manifest(active).checkpoint(eager=True)
+    manifest = fb.object_manifest(active)
     landed = lake.land_raw(manifest).select("response_id", F.col("error").alias("raw_error"))
     quarantined = lake.quarantine(manifest, secret).select(
         "response_id", F.col("error").alias("quarantine_error"))
@@ -337,7 +337,7 @@ def fire_batch_ingest(spark: SparkSession, data_dir: str, lake_root: str | None
     avail_events = fb.parse_availability(responses).where(~F.col("valid")).select(
         "batch_id", "data_id", F.lit("error").alias("outcome"),
         F.lit(None).cast("string").alias("request_date"), F.col("reason").alias("error_reason"))
-    all_events = events.unionByName(avail_events).checkpoint(eager=True)
+    all_events = events.unionByName(avail_events)
     totals = fb.summarize_outcomes(all_events)
     verdicts = verify_batches(totals, lake.bronze(), responses.select("batch_id").distinct())
     verdicts.write.mode("overwrite").parquet(f"{lake.root}/audit/verification")
