@@ -238,6 +238,12 @@ def spatial_cell_key(spark: SparkSession, data_dir: str, degrees: float = 3.0) -
         "position_id", "vessel_id", cell_id("lat", "lon", degrees).alias("cell_id"))
 
 
+def distinct_estimate(col: str, lg_k: int = 14) -> Column:
+    """Approximate distinct count from a mergeable HLL sketch (relative standard error
+    about 1.04 / sqrt(2^lg_k), 0.8% at 14); small counts are exact."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
 def approx_vessels_per_region_day(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct vessels per watched region and day from mergeable HLL sketches.
 
@@ -249,8 +255,7 @@ def approx_vessels_per_region_day(spark: SparkSession, data_dir: str, lg_k: int
     inside = assign_regions(p, read_table(spark, data_dir, "watch_regions"), "lat", "lon",
                             keep_unmatched=False)
     return inside.groupBy("region_id", "day").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("vessel_id", lg_k)).cast("double")
-        .alias("vessels_estimate"))
+        distinct_estimate("vessel_id", lg_k).alias("vessels_estimate"))
 
 
 # --- buoys ----------------------------------------------------------------------------------

@@ -136,3 +136,13 @@ def test_reconciliation_is_mutual_best(spark, mid_dir):
     got_pairs = {(r.quake_id, r.alert_event_id) for r in out if r.source == "both"}
     assert got_pairs == pairs
     assert len(out) == len(seismic) + len(alerts) - len(pairs)
+
+
+def test_distinct_estimate_error_bound(spark):
+    df = spark.range(0, 200000).select((F.col("id") % 50).alias("g"), (F.col("id") * 7919 % 100003).alias("v"))
+    exact = {r.g: r.n for r in df.groupBy("g").agg(F.countDistinct("v").alias("n")).collect()}
+    est = {r.g: r.e for r in df.groupBy("g").agg(marine.distinct_estimate("v").alias("e")).collect()}
+    for g, n in exact.items():
+        assert abs(est[g] - n) <= 0.05 * n
+    small = spark.range(0, 99).select(marine.distinct_estimate("id").alias("e")).first().e
+    assert small == 99
