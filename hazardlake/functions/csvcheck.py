@@ -1,10 +1,13 @@
 """Structural check of fire CSV bodies.
 
 A body is accepted or rejected whole. Spark's CSV reader cannot serve as the validator:
-it pads short rows, cuts long ones, skips blank lines and ignores header case. So the
-record structure is checked with Python's ``csv`` module inside an Arrow-batched pandas
-UDF, one body per row; Spark spreads the bodies over tasks. Size is checked with
-built-in expressions first, so oversized bodies never reach Python.
+it pads short rows, cuts long ones, skips blank lines and ignores header case.
+
+Bodies without a double quote (nearly all of them) are checked with built-in
+expressions on the JVM: split into records on line ends, compare the header, count the
+fields of every record. Only bodies holding a quote, whose fields may contain commas or
+line ends, go to Python's ``csv`` module inside an Arrow-batched pandas UDF. Size is
+checked first, so oversized bodies never reach Python.
 """
 
 from __future__ import annotations
@@ -80,12 +83,40 @@ def _check_bodies(bodies: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["reason", "row_count", "bad_record"])
 
 
+def _result(reason, row_count, bad_record) -> Column:
+    return F.struct(reason.cast("string").alias("reason"), row_count.cast("long").alias("row_count"),
+                    bad_record.cast("long").alias("bad_record"))
+
+
+def _check_unquoted(b: Column, header: tuple[str, ...] = FIRE_COLUMNS) -> Column:
+    """The same checks as :func:`check_body` for a body without any double quote."""
+    text = b.cast("string")
+    body_text = F.regexp_replace(F.regexp_replace(text, "^\ufeff", ""), "(\r\n|\n|\r)\z", "")
+    records = F.split(body_text, "\r\n|\n|\r", -1)
+    width = len(header)
+    rows = F.slice(records, 2, 2147483646)
+    fits = F.transform(rows, lambda r: (r != "") & (F.size(F.split(r, ",", -1)) == width))
+    first_bad = F.array_position(fits, F.lit(False))
+    none = F.lit(None)
+    return (
+        F.when(F.octet_length(b) == 0, _result(F.lit("empty"), none, none))
+        .when(~F.is_valid_utf8(text), _result(F.lit("not_utf8"), none, none))
+        .when(F.try_element_at(records, F.lit(1)) != ",".join(header),
+              _result(F.lit("bad_header"), none, none))
+        .when(first_bad > 0, _result(F.lit("bad_row"), none, first_bad + 1))
+        .otherwise(_result(none, F.size(records) - 1, none))
+    )
+
+
 def validate_body(body: Column | str, max_bytes: int = MAX_BODY_BYTES) -> Column:
     """Struct (reason, row_count, bad_record) for a fire CSV body column."""
     b = F.col(body) if isinstance(body, str) else body
     size = F.octet_length(b)
-    checked = _check_bodies(F.when(size <= max_bytes, b))
-    too_large = F.struct(F.lit("too_large").alias("reason"),
-                         F.lit(None).cast("long").alias("row_count"),
-                         F.lit(None).cast("long").alias("bad_record"))
-    return F.when(size > max_bytes, too_large).otherwise(checked)
+    quoted = F.instr(b.cast("string"), '"') > 0
+    in_python = _check_bodies(F.when((size <= max_bytes) & quoted, b))
+    too_large = _result(F.lit("too_large"), F.lit(None), F.lit(None))
+    empty = _result(F.lit("empty"), F.lit(None), F.lit(None))
+    return (F.when(b.isNull() | (size == 0), empty)
+            .when(size > max_bytes, too_large)
+            .when(quoted, in_python)
+            .otherwise(_check_unquoted(b)))

@@ -184,3 +184,33 @@ def test_bronze_load_line_ends_bom_and_quotes(spark, tmp_path):
     assert {str(r._batch_date) for r in rows} == {"2026-11-08"}
     raw_store.load_bronze(spark, root, root + "/bronze", root + "/ckpt", "nasa_firms_fires")
     assert raw_store.read_bronze(spark, root + "/bronze").count() == 2
+
+
+def test_builtin_check_equals_csv_module(spark):
+    # Made-up bodies without quotes: line ends of every kind, blank lines, short rows.
+    import random
+
+    from hazardlake.functions.csvcheck import validate_body
+
+    rnd = random.Random(3)
+    pieces = [ROW, "1,2,3", "", ROW + ",x", "a" * 5]
+    ends = ["\n", "\r\n", "\r"]
+    bodies = [b"", b"\xef\xbb\xbf", HEADER.encode(), (HEADER + "\n").encode(), (HEADER + "\n\n").encode(),
+              b"\xff" + HEADER.encode()]
+    for _ in range(300):
+        n = rnd.randrange(0, 6)
+        head = rnd.choice([HEADER, HEADER, HEADER.upper(), "x"])
+        lines = [head] + [rnd.choice(pieces[:1] * 6 + pieces[1:]) for _ in range(n)]
+        text = ""
+        for line in lines:
+            text += line + rnd.choice(ends)
+        if rnd.random() < 0.5:
+            text = text.rstrip("\r\n")
+        if rnd.random() < 0.2:
+            text = "﻿" + text
+        bodies.append(text.encode())
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i long, b binary")
+    got = {r.i: (r.c.reason, r.c.row_count, r.c.bad_record)
+           for r in df.select("i", validate_body("b").alias("c")).collect()}
+    for i, b in enumerate(bodies):
+        assert got[i] == check_body(b), (b, got[i], check_body(b))
