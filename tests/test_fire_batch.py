@@ -214,3 +214,45 @@ def test_builtin_check_equals_csv_module(spark):
            for r in df.select("i", validate_body("b").alias("c")).collect()}
     for i, b in enumerate(bodies):
         assert got[i] == check_body(b), (b, got[i], check_body(b))
+
+
+def test_batch_ingest_equals_sequential_replay(spark, data_root, tmp_path):
+    # The largest sample is used because it has batches re-requesting stored dates.
+    mid_dir = f"{data_root}/sf0.1"
+    responses = spark.read.parquet(f"{mid_dir}/fire_responses.parquet")
+    avail = fb.parse_availability(responses).collect()
+    routed = fb.route_payloads(responses).select(
+        "response_id", "batch_id", "data_id", "request_date", "outcome").collect()
+    starts = {}
+    for r in responses.select("batch_id", "requested_at").collect():
+        starts[r.batch_id] = min(starts.get(r.batch_id, r.requested_at), r.requested_at)
+    bad_avail = {(a.batch_id, a.data_id) for a in avail if not a.valid}
+    partitions = {(r.batch_id, r.data_id) for r in responses.select("batch_id", "data_id").collect()}
+    stored, want = set(), {}
+    for batch in sorted(starts, key=starts.get):
+        written_now = set()
+        for part in sorted(p for p in partitions if p[0] == batch):
+            if part in bad_avail:
+                want[part] = ("error", 0, 0, 1, [])
+                continue
+            counts = {"written": 0, "quarantined": 0, "error": 0}
+            skipped = set()
+            for r in routed:
+                if (r.batch_id, r.data_id) != part:
+                    continue
+                if (r.data_id, r.request_date) in stored:
+                    skipped.add(r.request_date)
+                    continue
+                if r.outcome in counts:
+                    counts[r.outcome] += 1
+                if r.outcome == "written":
+                    written_now.add((r.data_id, r.request_date))
+            status = "error" if counts["error"] else "ok"
+            want[part] = (status, counts["written"], counts["quarantined"], counts["error"],
+                          sorted(skipped))
+        stored |= written_now
+    got = {(r.batch_id, r.data_id): (r.status, r.written_count, r.quarantined_count, r.error_count,
+                                     list(r.skipped_dates))
+           for r in fj.fire_batch_ingest(spark, mid_dir, lake_root=str(tmp_path / "lake")).collect()}
+    assert any(v[4] for v in want.values())
+    assert got == want
