@@ -256,3 +256,24 @@ def test_batch_ingest_equals_sequential_replay(spark, data_root, tmp_path):
            for r in fj.fire_batch_ingest(spark, mid_dir, lake_root=str(tmp_path / "lake")).collect()}
     assert any(v[4] for v in want.values())
     assert got == want
+
+
+def test_pending_dates_equal_brute_force(spark, data_root, tmp_path):
+    d = f"{data_root}/sf0.1"
+    responses = spark.read.parquet(f"{d}/fire_responses.parquet")
+    starts = {}
+    for r in responses.select("batch_id", "requested_at").collect():
+        starts[r.batch_id] = min(starts.get(r.batch_id, r.requested_at), r.requested_at)
+    written = [(r.batch_id, r.data_id.upper(), r.request_date) for r in fb.route_payloads(responses)
+               .where(F.col("outcome") == "written").collect()]
+    plan = {(r.batch_id, r.data_id, r.data_date) for r in
+            fb.plan_dates(fb.parse_availability(responses), 2).collect()}
+    want = {}
+    for b, data_id, day in plan:
+        stored = any(data_id == w_id and str(day) == w_day and starts[w_b] < starts[b]
+                     for w_b, w_id, w_day in written)
+        want[(b, data_id, day)] = not stored
+    got = {(r.batch_id, r.data_id, r.data_date): r.to_fetch
+           for r in fj.pending_fetch_dates(spark, d, lake_root=str(tmp_path / "lake")).collect()}
+    assert any(not v for v in want.values())
+    assert got == want
