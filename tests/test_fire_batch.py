@@ -277,3 +277,46 @@ def test_pending_dates_equal_brute_force(spark, data_root, tmp_path):
            for r in fj.pending_fetch_dates(spark, d, lake_root=str(tmp_path / "lake")).collect()}
     assert any(not v for v in want.values())
     assert got == want
+
+
+def test_batch_summary_equals_brute_force(spark, data_root):
+    d = f"{data_root}/sf0.1"
+    responses = spark.read.parquet(f"{d}/fire_responses.parquet")
+    routed = fb.route_payloads(responses).collect()
+    avail = fb.parse_availability(responses).collect()
+    parts = {}
+
+    def part(b, i):
+        return parts.setdefault((b, i), {"w": 0, "q": 0, "e": 0, "dates": set(), "reasons": set()})
+
+    for r in responses.select("batch_id", "data_id").collect():
+        part(r.batch_id, r.data_id)
+    for a in avail:
+        if not a.valid:
+            p = part(a.batch_id, a.data_id)
+            p["e"] += 1
+            p["reasons"].add(a.reason)
+    for r in routed:
+        p = part(r.batch_id, r.data_id)
+        if r.outcome == "written":
+            p["w"] += 1
+            p["dates"].add(r.request_date)
+        elif r.outcome == "quarantined":
+            p["q"] += 1
+        elif r.outcome == "error":
+            p["e"] += 1
+            p["reasons"].add(r.error_reason)
+    want = {}
+    for (b, i), p in parts.items():
+        want[(b, i)] = (p["w"], p["q"], p["e"], sorted(p["dates"]), sorted(p["reasons"]),
+                        "error" if p["e"] else "ok")
+    for b in {b for b, _ in parts}:
+        ps = [p for (bb, _), p in parts.items() if bb == b]
+        e = sum(p["e"] for p in ps)
+        want[(b, None)] = (sum(p["w"] for p in ps), sum(p["q"] for p in ps), e,
+                           sorted(set().union(*[p["dates"] for p in ps])),
+                           sorted(set().union(*[p["reasons"] for p in ps])), "error" if e else "ok")
+    got = {(r.batch_id, r.data_id): (r.written_count, r.quarantined_count, r.error_count,
+                                     list(r.written_dates), list(r.error_reasons), r.status)
+           for r in fj.fire_batch_summary(spark, d).collect()}
+    assert got == want
