@@ -320,3 +320,12 @@ def test_batch_summary_equals_brute_force(spark, data_root):
                                      list(r.written_dates), list(r.error_reasons), r.status)
            for r in fj.fire_batch_summary(spark, d).collect()}
     assert got == want
+
+
+def test_reconciliation_matches_every_file(spark, mid_dir, tmp_path):
+    rows = fj.load_reconciliation(spark, mid_dir, lake_root=str(tmp_path / "lake")).collect()
+    routed = fb.route_payloads(spark.read.parquet(f"{mid_dir}/fire_responses.parquet")).where(
+        F.col("outcome") == "written").collect()
+    assert len(rows) == len(routed)
+    assert {r.status for r in rows} == {"match"}
+    assert sum(r.loaded_rows for r in rows) == sum(r.row_count for r in routed)
