@@ -28,7 +28,7 @@ from hazardlake.sources.tables import read_table
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 #: Words remembered by one Python worker; when full, the memory starts anew.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 700_000
 #: Longer words are encoded each time instead of remembered.
 KNOWN_WORD_CHARS = 40
 #: Characters after which a text with runs of white space is cut at the next safe boundary.
