@@ -50,31 +50,29 @@ CHECK_TYPE = T.StructType([
 def check_body(body: bytes | None, header: tuple[str, ...] = FIRE_COLUMNS):
     """Return (reason, row_count, bad_record) for one body.
 
-    Order of checks: empty, UTF-8, header, rows. A BOM before the header is allowed; a
-    blank line is a record of zero fields; one final line end adds no record.
+    A body is ``empty``, ``not_utf8``, has a ``bad_header`` or a ``bad_row``, whichever comes
+    first, or is sound and has a row count. Records are numbered from 1 for the header. A BOM
+    is allowed; a blank line is a record without fields.
     """
-    if body is None or len(body) == 0:
-        return ("empty", None, None)
+    if not body:
+        return "empty", None, None
     try:
-        text = bytes(body).decode("utf-8")
+        text = str(body, "utf-8").removeprefix("\ufeff")
     except UnicodeDecodeError:
-        return ("not_utf8", None, None)
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    width = len(header)
-    count = 0
+        return "not_utf8", None, None
+    csv.field_size_limit(MAX_BODY_BYTES)
+    widths = []
     try:
-        records = csv.reader(io.StringIO(text, newline=""))
-        first = next(records, None)
-        if first is None or tuple(first) != tuple(header):
-            return ("bad_header", None, None)
-        for number, record in enumerate(records, start=2):
-            if len(record) != width:
-                return ("bad_row", None, number)
-            count += 1
+        for record in csv.reader(io.StringIO(text, newline="")):
+            if not widths and record != list(header):
+                return "bad_header", None, None
+            widths.append(len(record))
     except csv.Error:
-        return ("bad_row", None, count + 2)
-    return (None, count, None)
+        widths.append(-1)
+    wrong = next((number for number, width in enumerate(widths, 1) if width != len(header)), None)
+    if not widths:
+        return "bad_header", None, None
+    return ("bad_row", None, wrong) if wrong else (None, len(widths) - 1, None)
 
 
 @F.pandas_udf(CHECK_TYPE)
@@ -91,7 +89,7 @@ def _result(reason, row_count, bad_record) -> Column:
 def _check_unquoted(b: Column, header: tuple[str, ...] = FIRE_COLUMNS) -> Column:
     """The same checks as :func:`check_body` for a body without any double quote."""
     text = b.cast("string")
-    body_text = F.regexp_replace(F.regexp_replace(text, "^\ufeff", ""), "(\r\n|\n|\r)\z", "")
+    body_text = F.regexp_replace(F.regexp_replace(text, "^\ufeff", ""), r"(\r\n|\n|\r)\z", "")
     records = F.split(body_text, "\r\n|\n|\r", -1)
     width = len(header)
     rows = F.slice(records, 2, 2147483646)

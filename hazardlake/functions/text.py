@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 SAFE_TOKEN_ALPHABET = "A-Za-z0-9._-"
 UNKNOWN_TOKEN = "unknown"
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-COMPACT_DATE_PATTERN = r"^[0-9]{8}$"
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# \z is the end of the text alone; $ would also match before a final line end.
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -63,7 +64,7 @@ def plain_decimal(col: Column | str) -> Column:
     'NaN', 'Infinity', exponents and stray characters are rejected, unlike a cast.
     """
     c = F.trim(_c(col))
-    return F.when(c.rlike(PLAIN_DECIMAL_PATTERN), c.cast("double"))
+    return F.when(c.rlike(PLAIN_DECIMAL_PATTERN), c.try_cast("double"))
 
 
 def blank_to_null(col: Column | str) -> Column:

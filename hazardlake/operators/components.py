@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from hazardlake.session import checkpoint_root
 
 
-def _rounds(edges: DataFrame, labels: DataFrame, max_rounds: int) -> DataFrame:
-    for _ in range(max_rounds):
+def _rounds(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    while True:
         lu = labels.select(F.col("id").alias("src"), F.col("label").alias("lu"))
         lv = labels.select(F.col("id").alias("dst"), F.col("label").alias("lv"))
         ends = edges.join(lu, "src").join(lv, "dst")
@@ -38,12 +38,11 @@ def _rounds(edges: DataFrame, labels: DataFrame, max_rounds: int) -> DataFrame:
         jumped = hooked.join(parent, "label").select(
             "id", F.least(F.col("label"), F.col("grand")).alias("label"), "old").checkpoint(eager=True)
         labels = jumped.select("id", "label")
-        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            break
-    return labels
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
+            return labels
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component) for every vertex; ``component`` is one vertex id of its component,
     the same for all its members (the one numbered lowest).
 
@@ -58,7 +57,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         numbered.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     ).where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     labels = ids.select(F.col("n").alias("id"), F.col("n").alias("label"))
-    labels = _rounds(e, labels, max_rounds)
+    labels = _rounds(e, labels)
     back = ids.select(F.col("n").alias("label"), F.col("vid").alias("component"))
     return ids.join(labels.select(F.col("id").alias("n"), "label"), "n").join(back, "label").select(
         F.col("vid").alias("id"), "component")

@@ -45,7 +45,7 @@ def parse_availability(responses: DataFrame) -> DataFrame:
     text = F.col("body").cast("string")
     trimmed = F.regexp_replace(text, r"(\r?\n)\z", "")
     lines = F.split(trimmed, r"\r?\n", -1)
-    rest = F.filter(F.slice(lines, 2, 1_000_000), lambda x: x != "")
+    rest = F.filter(F.slice(lines, F.lit(2), F.greatest(F.size(lines), F.lit(0))), lambda x: x != "")
     fields = F.split(F.try_element_at(rest, F.lit(1)), ",", -1)
     min_d = loose_iso_date(F.try_element_at(fields, F.lit(2)))
     max_d = loose_iso_date(F.try_element_at(fields, F.lit(3)))

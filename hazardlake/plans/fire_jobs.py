@@ -144,8 +144,13 @@ class FireLake:
             return None
 
 
-def _routed_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    routed = fb.route_payloads(_responses(spark, data_dir))
+def _masked(responses: DataFrame, secret: str | None) -> DataFrame:
+    """Responses without the feed key in url and error, fit to be checkpointed."""
+    return responses.withColumns({name: redact(name, secret) for name in ("url", "error")})
+
+
+def _routed_manifest(spark: SparkSession, data_dir: str, secret: str | None = SAMPLE_FEED_KEY) -> DataFrame:
+    routed = fb.route_payloads(_masked(_responses(spark, data_dir), secret))
     return fb.object_manifest(routed).checkpoint(eager=True)
 
 
@@ -159,7 +164,7 @@ def payload_quarantine(spark: SparkSession, data_dir: str, lake_root: str | None
                        secret: str = SAMPLE_FEED_KEY) -> DataFrame:
     """One stored JSON envelope per structurally rejected body."""
     lake = FireLake(spark, lake_root)
-    env = lake.quarantine(_routed_manifest(spark, data_dir), secret)
+    env = lake.quarantine(_routed_manifest(spark, data_dir, secret), secret)
     return env.select("source", "name", "page", "batch_id", "ingest_date", "rejected_at",
                       "error_type", "error_message", "raw_data", "response_metadata")
 
@@ -295,7 +300,7 @@ def fire_batch_ingest(spark: SparkSession, data_dir: str, lake_root: str | None
     ``<lake>/audit/verification``. Rerunning over the same responses and lake changes
     nothing: keys are write-once and Bronze remembers loaded files.
     """
-    responses = _responses(spark, data_dir)
+    responses = _masked(_responses(spark, data_dir), secret)
     lake = FireLake(spark, lake_root)
     order = fb.batch_order(responses)
     avail = fb.parse_availability(responses).groupBy("batch_id", "data_id").agg(

@@ -47,11 +47,11 @@ def _text(col: str) -> Column:
 
 def _number(col: str) -> Column:
     c = _text(col)
-    return F.when(c.rlike(PLAIN_DECIMAL_PATTERN), c.cast("double"))
+    return F.when(c.rlike(PLAIN_DECIMAL_PATTERN), c.try_cast("double"))
 
 
 def _acq_ts(date_col: Column, time_text: Column) -> Column:
-    digits = time_text.rlike(r"^[0-9]{1,4}$")
+    digits = time_text.rlike(r"^[0-9]{1,4}\z")
     padded = F.lpad(time_text, 4, "0")
     hours = F.substring(padded, 1, 2).cast("int")
     minutes = F.substring(padded, 3, 2).cast("int")
@@ -158,7 +158,7 @@ def profile_bronze(bronze: DataFrame) -> DataFrame:
     acq = F.col("acq_date")
     real_date = F.when(acq.rlike(ISO_DATE_PATTERN), F.try_to_date(acq, "yyyy-MM-dd"))
     frp_text = F.btrim(F.col("frp"), F.lit(WHITESPACE))
-    frp_ok = F.when(frp_text.rlike(PLAIN_DECIMAL_PATTERN), frp_text.cast("double")) >= 0
+    frp_ok = F.when(frp_text.rlike(PLAIN_DECIMAL_PATTERN), frp_text.try_cast("double")) >= 0
     return bronze.groupBy("data_id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.countDistinct("_batch_id").alias("batch_count"),

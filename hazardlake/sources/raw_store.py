@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from hazardlake.functions.csvcheck import FIRE_COLUMNS
 from hazardlake.functions.text import batch_date
 
-RAW_FILE_PATTERN = r"^([A-Za-z0-9._-]+)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
+# Data ids are stored in lower case.
+RAW_FILE_PATTERN = r"^([a-z0-9._-]+)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
 
 RAW_CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in FIRE_COLUMNS])
 
@@ -79,22 +80,27 @@ def raw_path_exists(spark: SparkSession, path: str) -> bool:
 
 def with_lineage(df: DataFrame, source_system: str) -> DataFrame:
     """Append Bronze lineage from the file path: data id from the file name (upper
-    case), batch id from the parent folder, batch date from the batch id. A file name
-    that yields no data id fails the load."""
+    case), batch id from the parent folder, batch date from the batch id. A path that
+    lacks one of them fails the load. Where a file mixes line ends, the reader leaves a
+    carriage return at the end of a row; it is no part of the last value."""
     path = F.col("_metadata.file_path")
     name = _file_name(path)
     data_id = F.upper(F.regexp_extract(name, RAW_FILE_PATTERN, 1))
     batch_id = F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1)
     checked_id = F.when(data_id != "", data_id).otherwise(
         F.raise_error(F.concat(F.lit("raw file name yields no data id: "), path)))
+    date = F.coalesce(batch_date(batch_id), F.raise_error(
+        F.concat(F.lit("raw file path yields no batch date: "), path)).cast("date"))
+    last = FIRE_COLUMNS[-1]
     return df.select(
-        *FIRE_COLUMNS,
+        *FIRE_COLUMNS[:-1],
+        F.nullif(F.regexp_replace(last, "\r\\z", ""), F.lit("")).alias(last),
         checked_id.alias("data_id"),
         batch_id.alias("_batch_id"),
         F.current_timestamp().alias("_ingested_at"),
         path.alias("_source_file"),
         F.lit(source_system).alias("_source_system"),
-        batch_date(batch_id).alias("_batch_date"),
+        date.alias("_batch_date"),
     )
 
 
