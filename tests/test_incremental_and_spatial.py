@@ -34,14 +34,16 @@ def test_reference_sync_equals_full_copy(spark, mid_dir, tmp_path):
     assert rows_of_spark(regions.select(*src.columns)) == rows_of_spark(src)
 
 
-def test_history_prefix_then_rest_equals_full(spark, mid_dir):
+def test_history_prefix_then_rest_equals_full(spark, mid_dir, tmp_path):
     alerts = spark.read.parquet(f"{mid_dir}/disaster_alerts.parquet")
     cut = dt.datetime(2026, 10, 28)
     prefix = alerts.where(F.col("arrived_at") < F.lit(cut))
-    rest = alerts.where(F.col("arrived_at") >= F.lit(cut))
-    hist = disasters.build_history(prefix)
-    updated = disasters.update_history(hist, alerts, rest)
-    assert rows_of_spark(updated) == rows_of_spark(disasters.build_history(alerts))
+    history = disasters.DisasterHistory(spark, str(tmp_path))
+    assert history.merge(prefix)
+    assert rows_of_spark(history.read()) == rows_of_spark(disasters.build_history(prefix))
+    assert history.merge(alerts)
+    assert rows_of_spark(history.read()) == rows_of_spark(disasters.build_history(alerts))
+    assert not history.merge(alerts)
     # Intervals never overlap and consecutive versions differ.
     rows = sorted(disasters.build_history(alerts).collect(), key=lambda r: (r.event_id, r.valid_from))
     for a, b in zip(rows, rows[1:]):
