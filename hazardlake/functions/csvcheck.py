@@ -7,7 +7,8 @@ Bodies without a double quote (nearly all of them) are checked with built-in
 expressions on the JVM: split into records on line ends, compare the header, count the
 fields of every record. Only bodies holding a quote, whose fields may contain commas or
 line ends, go to Python's ``csv`` module inside an Arrow-batched pandas UDF. Size is
-checked first, so oversized bodies never reach Python.
+checked first, so oversized bodies never reach Python, and Spark closes an Arrow batch at
+``spark.sql.execution.arrow.maxBytesPerBatch``, however few bodies it holds.
 """
 
 from __future__ import annotations
@@ -29,17 +30,6 @@ FIRE_COLUMNS = (
 # Largest body accepted, in bytes (20 MiB).
 MAX_BODY_BYTES = 20 * 1024 * 1024
 
-# Bodies per Arrow batch sent to Python: 16 bodies of at most 20 MiB bound a batch to
-# about 320 MiB, where the default of 10,000 rows could ask for hundreds of gigabytes.
-BODIES_PER_ARROW_BATCH = 16
-
-
-def limit_body_batches(spark) -> None:
-    """Cap the Arrow batch size for jobs whose rows carry whole response bodies."""
-    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current > BODIES_PER_ARROW_BATCH:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BODIES_PER_ARROW_BATCH))
-
 CHECK_TYPE = T.StructType([
     T.StructField("reason", T.StringType()),
     T.StructField("row_count", T.LongType()),

@@ -1,11 +1,12 @@
 """String and date column expressions shared by the ingestion jobs.
 
-All of these are built-in Spark expressions, so they stay inside whole-stage code
-generation; none of them calls Python.
+All but :func:`redact` are built-in Spark expressions, so they stay inside whole-stage
+code generation.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,12 +38,18 @@ def redact(col: Column | str, secret: str | None, mask: str = "***") -> Column:
     """Replace every literal, case-sensitive occurrence of ``secret``; null stays null.
 
     The secret is matched as plain text, never as a pattern. An empty secret changes
-    nothing.
+    nothing. The secret travels inside the function sent to the tasks: as a literal it
+    would stand in the query plan, which event logs keep.
     """
     c = _c(col)
     if not secret:
         return c
-    return F.replace(c, F.lit(secret), F.lit(mask))
+
+    @F.pandas_udf("string")
+    def masked(texts: pd.Series) -> pd.Series:
+        return pd.Series([t if t is None else t.replace(secret, mask) for t in texts], dtype="object")
+
+    return masked(c)
 
 
 def strict_iso_date(col: Column | str) -> Column:

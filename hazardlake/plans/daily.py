@@ -2,7 +2,7 @@
 
 1. Batch fire ingest (raw landing, quarantine, Bronze load, verification).
 2. Bus landing into per-feed Bronze tables with quarantine.
-3. Silver fires (incremental merge of the landed Bronze) and Silver earthquakes.
+3. Silver fires (incremental merge of the Bronze that step 1 loaded) and Silver earthquakes.
 4. History: disaster alert SCD2 and reference-table sync.
 5. Gold answers: fire activity, quake exposure, buoy anomalies, flood status,
    disaster corroboration, regional situation.
@@ -20,6 +20,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazardlake.operators.regions import assign_regions
 from hazardlake.plans import (
     disasters, fire_gold, fire_jobs, fire_silver, marine, reference_sync, reports, rivers,
     silver_merge,
@@ -50,13 +51,14 @@ def daily_hazard_refresh(spark: SparkSession, data_dir: str, root: str | None =
     step("2_stream_landing", "stream_quarantine", lake.quarantine)
 
     silver = silver_merge.SilverFireTable(spark, f"{root}/silver_lake")
-    silver.merge(read_table(spark, data_dir, "fire_bronze"))
+    silver.merge(fire_jobs.FireLake(spark, f"{root}/fire_lake").bronze())
     step("3_silver", "silver_fires", silver.read)
     step("3_silver", "silver_quakes", lambda: marine.latest_quake_version(spark, data_dir))
     step("4_history", "disaster_history", lambda: disasters.disaster_history_scd2(spark, data_dir))
     step("4_history", "alert_rules_synced",
          lambda: reference_sync.reference_table_sync(spark, data_dir, root=f"{root}/reference"))
-    step("5_gold", "fire_activity_by_region", lambda: fire_gold.fire_activity_by_region(spark, data_dir))
+    step("5_gold", "fire_activity_by_region", lambda: fire_gold.daily_region_activity(
+        assign_regions(silver.read(), read_table(spark, data_dir, "watch_regions"))))
     step("5_gold", "quake_vessel_exposure", lambda: marine.quake_vessel_exposure(spark, data_dir))
     step("5_gold", "buoy_anomaly_vessels", lambda: marine.buoy_anomaly_vessels(spark, data_dir))
     step("5_gold", "gauge_flood_status", lambda: rivers.gauge_flood_status(spark, data_dir))

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazardlake.functions.csvcheck import MAX_BODY_BYTES, limit_body_batches, validate_body
+from hazardlake.functions.csvcheck import MAX_BODY_BYTES, validate_body
 from hazardlake.functions.text import (
     batch_date, loose_iso_date, safe_token, strict_iso_date,
 )
@@ -103,20 +103,28 @@ def source_lag(availability: DataFrame, as_of: dt.date, warn_days: int = 3) -> D
     )
 
 
-def build_requests(responses: DataFrame) -> DataFrame:
-    """Validate area request parameters and build the request path.
+def request_reason() -> Column:
+    """Why an area request is rejected before any fetch; null if it is accepted.
 
-    Reasons in order: blank_data_id, bad_day_range, bad_date. The path keeps the
-    literal ``<KEY>`` placeholder; the key is only added by the fetching task.
+    Reasons in order: blank_data_id, bad_day_range, bad_date.
     """
-    r = responses.where(F.col("kind") == "area")
-    reason = (
+    return (
         F.when(F.coalesce(_strip_ws(F.col("data_id")), F.lit("")) == "", F.lit("blank_data_id"))
         .when(F.col("day_range").isNull()
               | ~F.col("day_range").between(MIN_DAY_RANGE, MAX_DAY_RANGE),
               F.lit("bad_day_range"))
         .when(strict_iso_date("request_date").isNull(), F.lit("bad_date"))
     )
+
+
+def build_requests(responses: DataFrame) -> DataFrame:
+    """Validate area request parameters and build the request path.
+
+    The path keeps the literal ``<KEY>`` placeholder; the key is only added by the
+    fetching task.
+    """
+    r = responses.where(F.col("kind") == "area")
+    reason = request_reason()
     path = F.concat(
         F.lit(AREA_PATH_TEMPLATE_HEAD), F.col("data_id"), F.lit("/"), F.col("area"),
         F.lit("/"), F.col("day_range").cast("string"), F.lit("/"), F.col("request_date"),
@@ -129,7 +137,6 @@ def build_requests(responses: DataFrame) -> DataFrame:
 
 def validate_payloads(responses: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> DataFrame:
     """Structure check of each area body fetched with status 200."""
-    limit_body_batches(responses.sparkSession)
     r = responses.where((F.col("kind") == "area") & (F.col("status_code") == 200))
     checked = r.select("response_id", validate_body("body", max_bytes).alias("c"))
     valid = F.col("c.reason").isNull()
@@ -147,16 +154,12 @@ def route_payloads(responses: DataFrame, max_bytes: int = MAX_BODY_BYTES) -> Dat
     Besides the outcome, ``error_reason`` names the request reason, ``network`` or
     ``http_<status>`` for errors, and ``check_reason`` the structural reason.
     """
-    limit_body_batches(responses.sparkSession)
-    area = responses.where(F.col("kind") == "area")
-    req = build_requests(responses).select(
-        "response_id", "accepted", F.col("reason").alias("request_reason"))
-    fetched_ok = F.col("accepted") & (F.col("status_code") == 200)
-    joined = area.join(req, "response_id")
-    checked = joined.select(
+    area = responses.where(F.col("kind") == "area").withColumn("request_reason", request_reason())
+    fetched_ok = F.col("request_reason").isNull() & (F.col("status_code") == 200)
+    checked = area.select(
         "*", validate_body(F.when(fetched_ok, F.col("body")), max_bytes).alias("c"))
     error_reason = (
-        F.when(~F.col("accepted"), F.col("request_reason"))
+        F.when(F.col("request_reason").isNotNull(), F.col("request_reason"))
         .when(F.col("status_code").isNull(), F.lit("network"))
         .when(F.col("status_code") != 200,
               F.concat(F.lit("http_"), F.col("status_code").cast("string")))

@@ -9,6 +9,7 @@ folder (see :mod:`hazardlake.session`), or in ``lake_root`` when one is given.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from hazardlake.sources.tables import read_table
 # up for the sample data; a deployment passes its own key from its secret store.
 SAMPLE_FEED_KEY = "7f3c2a9e41b08d6e5c1fa2b94d7e6031"
 
+log = logging.getLogger(__name__)
+
 DEFAULT_AS_OF_DATE = dt.date(2026, 11, 11)
 
 
@@ -133,14 +136,15 @@ class FireLake:
         return raw_store.read_bronze(self.spark, self.bronze_path)
 
     def stored_dates(self) -> DataFrame | None:
-        """Listing of stored raw dates; None when the listing cannot be read."""
+        """Listing of stored raw dates; None, with a logged error, when it cannot be read."""
         base = f"{self.root}/raw/api/{fb.SOURCE_SYSTEM}"
         try:
             if not raw_store.raw_path_exists(self.spark, base):
                 return self.spark.createDataFrame(
                     [], "data_id string, data_date date, stored_by_batch string")
             return raw_store.list_raw_dates(self.spark, self.root, fb.SOURCE_SYSTEM)
-        except Exception:
+        except Exception as error:
+            log.error("stored dates under %s cannot be listed: %s", base, type(error).__name__)
             return None
 
 
@@ -294,7 +298,9 @@ def fire_batch_ingest(spark: SparkSession, data_dir: str, lake_root: str | None
 
     Batches run in order of their first request. A partition (batch_id, data_id) whose
     availability response is invalid gets one error and its area responses are ignored.
-    An area response whose data date an earlier batch already stored is skipped.
+    An area response whose data date an earlier batch already stored is skipped; a date
+    whose write failed is taken from the next batch that holds it. If the stored dates
+    cannot be listed, nothing is fetched and every partition has one error.
     Written bodies are landed, rejected bodies quarantined (a failed write is an error),
     new raw files are appended to Bronze, and each batch's verdict is stored under
     ``<lake>/audit/verification``. Rerunning over the same responses and lake changes
@@ -310,22 +316,36 @@ def fire_batch_ingest(spark: SparkSession, data_dir: str, lake_root: str | None
         "availability_errors").withColumn("data_date", F.to_date("request_date"))
     candidates = candidates.checkpoint(eager=True)
 
-    # Dates stored before a batch: written by an earlier batch in this replay, or already
-    # in the store from an earlier or unknown batch.
-    written_here = candidates.where(F.col("outcome") == "written").select(
-        "data_id", "data_date", F.col("batch_id").alias("stored_by_batch"))
     listing = lake.stored_dates()
     if listing is None:
-        raise RuntimeError("raw store listing failed; nothing is fetched")
-    stored = written_here.unionByName(listing.select("data_id", "data_date", "stored_by_batch"))
-    marked = _mark_stored(
-        candidates.select("response_id", "batch_id", "data_id", "data_date"), stored, order)
-    active_ids = marked.where(~F.col("stored")).select("response_id")
+        return responses.select("batch_id", "data_id").distinct().select(
+            "batch_id", "data_id", F.lit("error").alias("status"),
+            *(F.lit(n).cast("long").alias(c) for c, n in
+              (("written_count", 0), ("quarantined_count", 0), ("error_count", 1))),
+            F.array().cast("array<string>").alias("skipped_dates"))
+
+    # Dates stored before a batch: written by an earlier batch in this replay, or already
+    # in the store from an earlier or unknown batch. Each pass lands what no earlier batch
+    # has; dates whose write failed count as missing in the next pass.
+    writes = candidates.where(F.col("outcome") == "written").select(
+        "response_id", "data_id", "data_date", F.col("batch_id").alias("stored_by_batch"))
+    landed = spark.createDataFrame([], "response_id long, raw_error string")
+    while True:
+        stored = writes.drop("response_id").unionByName(
+            listing.select("data_id", "data_date", "stored_by_batch"))
+        marked = _mark_stored(
+            candidates.select("response_id", "batch_id", "data_id", "data_date"), stored, order)
+        active = candidates.join(marked.where(~F.col("stored")).select("response_id"), "response_id")
+        manifest = fb.object_manifest(active)
+        result = lake.land_raw(manifest.join(landed, "response_id", "left_anti")).select(
+            "response_id", F.col("error").alias("raw_error")).checkpoint()
+        landed = landed.unionByName(result)
+        failed = result.where(F.col("raw_error").isNotNull())
+        if failed.isEmpty():
+            break
+        writes = writes.join(failed, "response_id", "left_anti")
     skipped = candidates.join(marked.where("stored").select("response_id"), "response_id")
-    active = candidates.join(active_ids, "response_id")
 
-    manifest = fb.object_manifest(active)
-    landed = lake.land_raw(manifest).select("response_id", F.col("error").alias("raw_error"))
     quarantined = lake.quarantine(manifest, secret).select(
         "response_id", F.col("error").alias("quarantine_error"))
     lake.load_bronze()

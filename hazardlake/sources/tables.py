@@ -29,9 +29,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
+#: Session setting that limits the bytes of one micro-batch of a replayed table, and its default.
+BATCH_BYTES_SETTING, BATCH_BYTES = "hazardlake.stream.maxBytesPerTrigger", "16g"
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Replay a landed table as a stream through the file source.
 
+    A micro-batch takes files until ``hazardlake.stream.maxBytesPerTrigger`` is reached, and
+    at least one, so that a large table takes few batches.
+
     The schema is taken from the table itself. A table stored as a folder of files is
     read from that folder; a table stored as one file is read from its parent folder
     with a file-name filter, since the file source needs a folder.
@@ -42,7 +49,8 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option(
+        "maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, BATCH_BYTES))
     if fs.getFileStatus(jpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
