@@ -166,9 +166,13 @@ def raw_file_landing(spark: SparkSession, data_dir: str, lake_root: str | None =
 
 def payload_quarantine(spark: SparkSession, data_dir: str, lake_root: str | None = None,
                        secret: str = SAMPLE_FEED_KEY) -> DataFrame:
-    """One stored JSON envelope per structurally rejected body."""
+    """One stored JSON envelope per structurally rejected body.
+
+    A body whose envelope could not be written is not quarantined, so it has no row; the
+    batch ingest counts it as an error.
+    """
     lake = FireLake(spark, lake_root)
-    env = lake.quarantine(_routed_manifest(spark, data_dir, secret), secret)
+    env = lake.quarantine(_routed_manifest(spark, data_dir, secret), secret).where(F.col("error").isNull())
     return env.select("source", "name", "page", "batch_id", "ingest_date", "rejected_at",
                       "error_type", "error_message", "raw_data", "response_metadata")
 

@@ -12,7 +12,7 @@ FIRST, SECOND, THIRD = (f"nasa_firms_fires_2026110{d}T060000Z_00000000000{d}" fo
 BODY = (",".join(FIRE_COLUMNS) + "\n1.5,2.5,300.5,0.4,0.5,2026-11-06,130,N,VIIRS,n,2.0NRT,280.5,3.5,D").encode()
 
 
-def _three_batches_of_one_date(spark, folder):
+def _three_batches_of_one_date(spark, folder, body=BODY):
     """Three batches that each offer the same data date."""
     rows = []
     for day, batch in ((7, FIRST), (8, SECOND), (9, THIRD)):
@@ -20,7 +20,7 @@ def _three_batches_of_one_date(spark, folder):
         window = b"data_id,min_date,max_date\nVIIRS_SNPP_NRT,2026-11-01,2026-11-06"
         rows += [
             (day * 10, batch, "availability", "VIIRS_SNPP_NRT", None, None, None, "u", at, 5, 200, None, window),
-            (day * 10 + 1, batch, "area", "VIIRS_SNPP_NRT", "world", 1, "2026-11-06", "u", at, 5, 200, None, BODY)]
+            (day * 10 + 1, batch, "area", "VIIRS_SNPP_NRT", "world", 1, "2026-11-06", "u", at, 5, 200, None, body)]
     spark.createDataFrame(
         rows, "response_id long, batch_id string, kind string, data_id string, area string, day_range int, "
         "request_date string, url string, requested_at timestamp, elapsed_ms long, status_code int, "
@@ -39,6 +39,16 @@ def test_date_of_a_failed_write_comes_from_the_next_batch(spark, tmp_path):
     assert got == {FIRST: ("error", 0, 1, []), SECOND: ("ok", 1, 0, []), THIRD: ("ok", 0, 0, ["2026-11-06"])}
 
 
+def test_failed_envelope_is_not_quarantined(spark, tmp_path):
+    tables = _three_batches_of_one_date(spark, tmp_path, BODY + b",one field too many")
+    lake = tmp_path / "lake"
+    day = lake / "quarantine/stream/nasa_firms_fires/ingest_date=2026-11-07"
+    day.mkdir(parents=True)
+    (day / FIRST).write_text("a file where the batch needs a folder")
+    got = fj.payload_quarantine(spark, tables, lake_root=str(lake)).collect()
+    assert sorted(r.batch_id for r in got) == [SECOND, THIRD]
+
+
 def test_unreadable_listing_is_an_error_of_every_partition(spark, tmp_path, monkeypatch):
     tables = _three_batches_of_one_date(spark, tmp_path)
 
