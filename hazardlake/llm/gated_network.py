@@ -148,13 +148,16 @@ def gradients(p: dict[str, np.ndarray], vocabulary: Vocabulary, windows: np.ndar
 
 
 def fit(p: dict[str, np.ndarray], vocabulary: Vocabulary, windows: np.ndarray, labels: np.ndarray,
-        steps: int = 240, batch: int = 128, rate: float = 0.01, decay: float = 1e-3, seed: int = 4) -> dict[str, np.ndarray]:
-    """Train with Adam on batches drawn half from either class; embeddings decay towards zero."""
+        steps: int = 240, batch: int = 128, rate: float = 0.01, decay: float = 1e-2, seed: int = 4) -> dict[str, np.ndarray]:
+    """Train with Adam; embeddings decay towards zero.
+
+    An eighth of each batch is of class 1: the highest window counts for a text, so that many must stay low.
+    """
     rng = np.random.default_rng(seed)
     classes = np.flatnonzero(labels > 0), np.flatnonzero(labels == 0)
     mean, square = ({name: np.zeros_like(value) for name, value in p.items()} for _ in range(2))
     for step in range(1, steps + 1):
-        rows = np.concatenate([rng.choice(members, batch // 2) for members in classes])
+        rows = np.concatenate([rng.choice(members, n) for members, n in zip(classes, (batch // 8, batch - batch // 8))])
         used, at = np.unique(windows[rows], return_inverse=True)
         at = at.reshape(len(rows), -1) - (used[0] < 0)
         part = select(vocabulary, used[used >= 0])

@@ -190,6 +190,27 @@ def test_toxic_texts_score_high(spark):
     assert right[True] >= 55 and got[900] == got[901] == 0
 
 
+def test_toxic_stems_are_learned_beside_a_frequent_insult(spark):
+    """The word "zork" and the forms of "brulm" stand for insults; all words are invented."""
+    rng = np.random.default_rng(5)
+    rows, labels = [], []
+    for i in range(600):
+        words = ["".join(rng.choice(list("aeioustnr"), 6)) for _ in range(60)]
+        kind = i % 10
+        if kind < 2:
+            words[7] = "zork"
+        elif kind == 2:
+            for at in (20, 24, 29):
+                words[at] = "brulm" + "".join(rng.choice(list("aeioustnr"), 3))
+        rows.append((i, " ".join(words), None, None, None))
+        labels.append((i, int(kind < 3)))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    model = toxicity.train(docs.where("doc_id < 400"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    got = {r.doc_id: r.score >= 0.5 for r in toxicity.score(docs.where("doc_id >= 400"), model).collect()}
+    assert sum(got[i] for i in got if i % 10 == 2) >= 18
+    assert sum(got[i] for i in got if i % 10 > 2) <= 7
+
+
 def test_empty_table(spark, docs):
     none = docs.where("doc_id < 0")
     assert packing.pack(none, tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
