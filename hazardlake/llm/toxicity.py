@@ -9,7 +9,8 @@ hold a word or its stem, summed over the window. Of every toxic text the most su
 counts, of every clean one the three most suspicious. Stems are beginnings of words, so that
 inflected and compound forms share what is known of them, in any language.
 
-Words are runs of letters in lower case. Null texts and texts without a word score 0; without
+Words are runs of letters in lower case; longer ones than ``WORD_BYTES``, as in scripts without
+spaces, are cut into several words. Null texts and texts without a word score 0; without
 labels of both classes every text scores 0. Equal texts score alike.
 """
 
@@ -41,12 +42,16 @@ PRIOR_TEXTS = 10
 #: Log odds from which a word or stem tells toxic texts; less is mostly chance and would add up over a window.
 LEAST_EVIDENCE = 1.5
 TRIGRAM_BITS = 12
-#: Characters of a word whose trigrams count.
+#: Longest word in bytes.
 WORD_BYTES = 64
 
 
+def _words(lower: pa.Array) -> Words:
+    return hash_words(lower, word_bytes=LETTERS, part_bytes=WORD_BYTES)
+
+
 def _split(texts: pa.Array) -> Words:
-    return hash_words(pc.utf8_lower(texts), word_bytes=LETTERS)
+    return _words(pc.utf8_lower(texts))
 
 
 def _windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +105,7 @@ class Evidence(NamedTuple):
 def _vocabulary(words: Words, evidence: Evidence) -> tuple[Vocabulary, np.ndarray]:
     """Distinct words with their trigrams, and the vocabulary row of each word."""
     _, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-    starts, ends = words.starts[at], np.minimum(words.ends[at], words.starts[at] + WORD_BYTES)
+    starts, ends = words.starts[at], words.ends[at]
     sizes = ends - starts
     first = np.concatenate([[0], np.cumsum(sizes)])
     middle = np.arange(first[-1]) - np.repeat(first[:-1] - starts, sizes)
@@ -168,12 +173,11 @@ def _evidence(labelled: DataFrame) -> Evidence | None:
 
 
 def _training_windows(labelled: DataFrame, evidence: Evidence) -> pa.Table:
-    """Chosen windows as texts of at most ``WINDOW`` words: (toxic, text)."""
+    """Chosen windows as lower-case texts of at most ``WINDOW`` words: (toxic, text)."""
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_groups(batches, "text"):
-            lower = pc.utf8_lower(batch.column("text"))
-            words = hash_words(lower, word_bytes=LETTERS)
+            words = _split(batch.column("text"))
             toxic = batch.column("toxic").to_numpy()
             starts, text = _windows(words)
             at = _window_words(words, starts, text)
@@ -183,11 +187,11 @@ def _training_windows(labelled: DataFrame, evidence: Evidence) -> pa.Table:
             place = np.arange(len(order)) - np.searchsorted(text, text)
             picked = order[place < np.where(toxic[text] > 0, 1, 3)]
             data = words.data.tobytes()
-            texts = [" ".join(data[words.starts[i]:words.ends[i]].decode() for i in at[w] if i >= 0) for w in picked]
+            texts = [b" ".join(data[words.starts[i]:words.ends[i]] for i in at[w] if i >= 0) for w in picked]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(toxic[text[picked]].astype(np.int32)), pa.array(texts, pa.string())], ["toxic", "text"])
+                [pa.array(toxic[text[picked]].astype(np.int32)), pa.array(texts, pa.binary())], ["toxic", "text"])
 
-    return labelled.select("toxic", "text").mapInArrow(chosen, "toxic int, text string").orderBy("toxic", "text").toArrow()
+    return labelled.select("toxic", "text").mapInArrow(chosen, "toxic int, text binary").orderBy("toxic", "text").toArrow()
 
 
 def train(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> Model | None:
@@ -207,7 +211,7 @@ def train(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> M
     toxic = windows["toxic"].to_numpy()
     if len(set(toxic.tolist())) < 2:
         return None
-    words = _split(windows["text"].combine_chunks())
+    words = _words(windows["text"].combine_chunks())
     vocabulary, rows = _vocabulary(words, evidence)
     at = _window_words(words, words.first[:-1], np.arange(len(toxic)))
     start = new_parameters(evidence.scores, 1 << TRIGRAM_BITS)

@@ -86,10 +86,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(texts: pa.Array, fold_case: bool = False, word_bytes: np.ndarray = NOT_SPACE) -> Words:
+def hash_words(texts: pa.Array, fold_case: bool = False, word_bytes: np.ndarray = NOT_SPACE,
+               part_bytes: int | None = None) -> Words:
     """Split texts into words and hash each; ``fold_case`` makes A-Z equal to a-z.
 
-    ``word_bytes`` tells for each byte whether words consist of it.
+    ``word_bytes`` tells for each byte whether words consist of it. Words of more than ``part_bytes``
+    bytes are cut into parts of that size, each a word of its own.
     """
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 1, bool)
@@ -103,6 +105,11 @@ def hash_words(texts: pa.Array, fold_case: bool = False, word_bytes: np.ndarray
     behind = np.zeros(len(data) + 1, bool)
     behind[1:] = inside[:-1]
     ends = np.flatnonzero(stops & behind)
+    if part_bytes and len(starts):
+        parts = -(-(ends - starts) // part_bytes)
+        number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        starts = np.repeat(starts, parts) + number * part_bytes
+        ends = np.minimum(starts + part_bytes, np.repeat(ends, parts))
     values = _byte_values(fold_case)
     hashes = np.empty(len(starts), np.uint64)
     at = 0

@@ -211,6 +211,13 @@ def test_toxic_stems_are_learned_beside_a_frequent_insult(spark):
     assert sum(got[i] for i in got if i % 10 > 2) <= 7
 
 
+def test_long_runs_of_letters_are_read_to_their_end():
+    words = toxicity._split(pa.array(["Ab " + "".join(map(chr, range(0x4E00, 0x4E64))), "x" * 64]))
+    assert (words.ends - words.starts).tolist() == [2, 64, 64, 64, 64, 44, 64] and words.first.tolist() == [0, 6, 7]
+    everywhere = toxicity.Evidence(np.array([2**64 - 1], np.uint64), np.zeros(1, int), np.zeros(1))
+    assert len(toxicity._vocabulary(words, everywhere)[0].trigrams) == 2 + 300 + 64
+
+
 def test_empty_table(spark, docs):
     none = docs.where("doc_id < 0")
     assert packing.pack(none, tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
