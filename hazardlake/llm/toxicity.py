@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.llm.gated_network import Vocabulary, fit, new_parameters, score_windows
@@ -194,15 +194,23 @@ def _training_windows(labelled: DataFrame, evidence: Evidence) -> pa.Table:
     return labelled.select("toxic", "text").mapInArrow(chosen, "toxic int, text binary").orderBy("toxic", "text").toArrow()
 
 
+def training_labels(labels: DataFrame, count: int) -> DataFrame:
+    """The ``count`` labels of each class whose ids have the smallest hashes: (doc_id, toxic).
+
+    Each partition hands on no more than that many.
+    """
+    clean, toxic = (labels.where((F.col("toxic") == kind) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
+                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(count) for kind in (0, 1))
+    return clean.unionByName(toxic)
+
+
 def train(docs: DataFrame, labels: DataFrame, train_docs: int = TRAIN_DOCS) -> Model | None:
     """Fit the network to ``labels`` (doc_id, toxic) of ``docs`` (doc_id, text).
 
     Of each class those ``train_docs`` labels are used whose ids have the smallest hashes.
     None if a class has no window to learn from.
     """
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic") \
-        .withColumn("rank", rank).where(F.col("rank") <= train_docs).drop("rank")
+    chosen = training_labels(labels, train_docs)
     labelled = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     evidence = _evidence(labelled)
     if evidence is None:

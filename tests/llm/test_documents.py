@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hazardlake.llm import exact_dedup, language_id, ngram_join, packing, substring_dedup, token_counts, toxicity
@@ -211,6 +212,16 @@ def test_toxic_stems_are_learned_beside_a_frequent_insult(spark):
     assert sum(got[i] for i in got if i % 10 > 2) <= 7
 
 
+def test_training_labels_are_trimmed_in_every_partition(spark):
+    labels = spark.range(9000).selectExpr("id as doc_id", "int(id % 3) as toxic").repartition(4)
+    chosen = toxicity.training_labels(labels, 1500)
+    hashes = {r.doc_id: r.hash for r in labels.select("doc_id", F.xxhash64("doc_id").alias("hash")).collect()}
+    expected = {i for kind in (0, 1) for i in sorted(range(kind, 9000, 3), key=hashes.get)[:1500]}
+    assert {r.doc_id for r in chosen.collect()} == expected
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TakeOrderedAndProject") >= 2 and "Window" not in plan
+
+
 def test_long_runs_of_letters_are_read_to_their_end():
     words = toxicity._split(pa.array(["Ab " + "".join(map(chr, range(0x4E00, 0x4E64))), "x" * 64]))
     assert (words.ends - words.starts).tolist() == [2, 64, 64, 64, 64, 44, 64] and words.first.tolist() == [0, 6, 7]
