@@ -29,8 +29,10 @@ MAX_DEPTH = 150
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is read up to their end tag without looking for tags in it.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-INVISIBLE = frozenset("head script style template title iframe noembed noframes noscript datalist object svg math "
+INVISIBLE = frozenset("head script style template title iframe noembed noframes noscript datalist object "
                       "audio video canvas".split())
+#: Elements of drawings and formulas that browsers don't show in place.
+UNDRAWN = frozenset("defs desc metadata symbol clippath mask pattern annotation annotation-xml".split())
 #: Blocks with an empty line before and after.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset hr".split())
 BLOCKS = SPACED | frozenset(
@@ -52,10 +54,19 @@ CLOSES = {
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|[^<]++|<""", re.S)
-_HIDDEN = re.compile(r"""(?:^|[\s"'/])hidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'/=][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s"']\S*+)))?""")
+_HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
+_NUMBER = re.compile(r"\s*(\d{1,4})")
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>|\Z", re.I) for tag in RAW}
 _LINE_START = re.compile(r"(?<=\n)(?=[^\n])")
-_ATTRIBUTE = re.compile(r"""(start|colspan)\s*=\s*["']?(\d{1,4})""", re.I)
+
+
+def _attributes(source: str) -> dict[str, str]:
+    """Values by name in lower case; of a repeated name the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
 
 
 class Element:
@@ -65,8 +76,10 @@ class Element:
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag = tag
-        self.hidden = tag in INVISIBLE or bool(attributes and _HIDDEN.search(attributes))
-        self.numbers = {k.lower(): int(v) for k, v in _ATTRIBUTE.findall(attributes)} if tag in ("ol", "td", "th") else {}
+        named = _attributes(attributes) if attributes else {}
+        self.hidden = tag in INVISIBLE or "hidden" in named or bool(_HIDING_STYLE.search(named.get("style", "")))
+        numbers = {name: _NUMBER.match(named.get(name, "")) for name in ("start", "colspan")} if tag in ("ol", "td", "th") else {}
+        self.numbers = {name: int(match[1]) for name, match in numbers.items() if match}
         self.children: list[Element | str] = []
 
 
@@ -75,6 +88,7 @@ def parse(html: str) -> Element:
     root = Element("html")
     path = [root]
     at = 0
+    drawings = False
 
     def close(tags: set[str], until: set[str]) -> None:
         for depth in range(len(path) - 1, 0, -1):
@@ -113,8 +127,17 @@ def parse(html: str) -> Element:
                 open_element("tr")
         elif tag in BLOCKS:
             close({"p"}, BLOCKS - {"p"})
-        open_element(tag, token[3])
-        if tag in RAW:
+        drawings = drawings or tag in ("svg", "math")
+        drawn = drawings and any(element.tag in ("svg", "math") for element in path)
+        if drawn and tag == "text":
+            path[-1].children.append(" ")  # labels stand apart
+        element = open_element(tag, token[3])
+        if drawn:
+            element.hidden = element.hidden or tag in UNDRAWN
+        if drawn and token[3].endswith("/"):
+            if tag not in VOID:
+                path.pop()
+        elif tag in RAW:
             end = _RAW_END[tag].search(html, at)
             path.pop().children.append(unescape(html[at:end.start()]) if tag == "textarea" else html[at:end.start()])
             at = end.end()
