@@ -4,7 +4,8 @@ A pseudo-rotation multiplies a unit vector with random signs and a Hadamard matr
 over, in n log n steps. Its hash is the nearest signed axis of the rotated space, and the axis
 among the first few dimensions of a second rotation refines it, so that the number of buckets
 follows the number of vectors. Several tables with rotations of their own make near vectors meet;
-a query also looks into the buckets it just missed. All candidates are ranked by their exact
+a query also looks into the buckets it just missed, the more the more there are. One that meets too few
+vectors that way is compared with all of its length. All candidates are ranked by their exact
 cosine in double precision.
 
 Equal vectors are searched once: of each distinct vector only the ``k + 1`` smallest ids can be
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from hazardlake.sources.tables import read_table
 
 TABLES = 8
-#: Buckets that a query visits in each table.
+#: Buckets that a query visits in each table at least; otherwise the square root of their number.
 PROBES = 24
 #: Vectors per bucket aimed at.
 BUCKET_SIZE = 128
@@ -86,8 +87,14 @@ def _fine_dimensions(count: int, dimensions: int) -> int:
     return 0 if wanted < 2 else min(dimensions, 1 << round(np.log2(wanted / 2)))
 
 
-def _coded(vectors: DataFrame, count: int, tables: int, probes: int) -> DataFrame:
-    """One row per vector, table and probed bucket: (id, vector, bucket)."""
+def _visited(probes: int, count: int, dimensions: int) -> int:
+    """Buckets to visit per table, so that recall holds as their number grows."""
+    buckets = (2 << (dimensions - 1).bit_length()) * max(1, 2 * _fine_dimensions(count, dimensions))
+    return max(probes, int(np.ceil(buckets ** 0.5)))
+
+
+def _coded(vectors: DataFrame, count: int, tables: int, probes: int | None = None) -> DataFrame:
+    """One row per vector, table and probed bucket, without ``probes`` only the nearest: (id, vector, bucket)."""
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,8 +105,9 @@ def _coded(vectors: DataFrame, count: int, tables: int, probes: int) -> DataFram
                 part = batch.take(pa.array(rows))
                 x = np.asarray(part.column("vector").flatten(), np.float64).reshape(-1, size)
                 x = x / np.linalg.norm(x, axis=1, keepdims=True)
+                visited = _visited(probes, count, size) if probes else 1
                 for table in range(tables):
-                    codes = bucket_codes(x, table, _fine_dimensions(count, size), probes)
+                    codes = bucket_codes(x, table, _fine_dimensions(count, size), visited)
                     out = part.take(pa.array(np.repeat(np.arange(len(x)), codes.shape[1])))
                     bucket = (codes.ravel().astype(np.int64) * 4096 + size) * tables + table
                     yield pa.RecordBatch.from_arrays([*out.columns, pa.array(bucket)], ["id", "vector", "bucket"])
@@ -132,6 +140,17 @@ def _best(k: int):
     return ranked
 
 
+def _compared(coded: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+    """The k best vectors of every block that a query visits: (query, id, score)."""
+    blocks = coded.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    block, last = F.pmod("id", "blocks"), F.col("blocks") - 1
+    coded = coded.join(blocks, "bucket").select("id", "vector", "bucket", block.alias("block"))
+    visits = visits.join(blocks, "bucket").select(
+        "id", "vector", "bucket", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
+    return visits.groupBy("bucket", "block").cogroup(coded.groupBy("bucket", "block")).applyInPandas(
+        _best(k), "query long, id long, score double")
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` (id, vector) for each row of ``queries`` (id, vector).
 
@@ -148,15 +167,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = TA
         .checkpoint()
     asked = queries.groupBy("key").agg(F.first("vector").alias("vector"))
     count = held.count()
-    coded = _coded(held.select(F.col("key").alias("id"), "vector"), count, tables, 1)
-    visits = _coded(asked.select(F.col("key").alias("id"), "vector"), count, tables, probes)
-    blocks = coded.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    block, last = F.pmod("id", "blocks"), F.col("blocks") - 1
-    coded = coded.join(blocks, "bucket").select("id", "vector", "bucket", block.alias("block"))
-    visits = visits.join(blocks, "bucket").select(
-        "id", "vector", "bucket", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
-    found = visits.groupBy("bucket", "block").cogroup(coded.groupBy("bucket", "block")).applyInPandas(
-        _best(k + 1), "query long, id long, score double")
+    known, asked = (df.select(F.col("key").alias("id"), "vector") for df in (held, asked))
+    found = _compared(_coded(known, count, tables), _coded(asked, count, tables, probes), k + 1) \
+        .groupBy("query", "id").agg(F.max("score").alias("score")).checkpoint()
+    sizes = held.select(F.col("key").alias("id"), F.size("ids").alias("size"))
+    enough = found.join(sizes, "id").groupBy("query").agg(F.sum("size").alias("met")).where(F.col("met") > k)
+    short = asked.join(enough, F.col("id") == F.col("query"), "left_anti").checkpoint()
+    if not short.isEmpty():
+        # Every vector falls into one of many buckets, and the short queries visit all of those.
+        parts = max(1, -(-count // BLOCK))
+        spread = known.withColumn("bucket", F.size("vector").cast("long") * parts + F.pmod("id", F.lit(parts)))
+        everywhere = short.withColumn("bucket", F.explode(F.sequence(
+            F.size("vector").cast("long") * parts, F.size("vector").cast("long") * parts + parts - 1)))
+        found = found.unionByName(_compared(spread, everywhere, k + 1))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "first")
     ids = held.select(F.col("key").alias("id"), "ids", F.element_at("ids", 1).alias("first"))
     ranked = found.groupBy("query", "id").agg(F.max("score").alias("score")).join(ids, "id") \
