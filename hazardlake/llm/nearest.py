@@ -162,7 +162,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = TA
 
     vectors, queries = clean(vectors), clean(queries)
     place = F.row_number().over(Window.partitionBy("key").orderBy("id"))
-    held = vectors.withColumn("place", place).where(F.col("place") <= k + 1).dropDuplicates(["key", "id"]) \
+    held = vectors.dropDuplicates(["key", "id"]).withColumn("place", place).where(F.col("place") <= k + 1) \
         .groupBy("key").agg(F.sort_array(F.collect_list("id")).alias("ids"), F.first("vector").alias("vector")) \
         .checkpoint()
     asked = queries.groupBy("key").agg(F.first("vector").alias("vector"))
