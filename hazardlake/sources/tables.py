@@ -29,8 +29,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-#: Session setting that limits the bytes of one micro-batch of a replayed table, and its default.
-BATCH_BYTES_SETTING, BATCH_BYTES = "hazardlake.stream.maxBytesPerTrigger", "16g"
+#: Session setting that limits the bytes of one micro-batch of a replayed table, and its
+#: default (16 GiB). The file source takes a plain number of bytes, without a unit.
+BATCH_BYTES_SETTING, BATCH_BYTES = "hazardlake.stream.maxBytesPerTrigger", str(16 << 30)
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -148,3 +148,13 @@ def test_distinct_estimate_error_bound(spark):
         assert abs(est[g] - n) <= 0.05 * n
     small = spark.range(0, 99).select(marine.distinct_estimate("id").alias("e")).first().e
     assert small == 99
+
+
+def test_history_keeps_the_last_of_versions_starting_together(spark):
+    first, second = dt.datetime(2026, 11, 1), dt.datetime(2026, 11, 2)
+    rows = [(1, first, 1, 1, "green", 1.0, False), (1, second, 2, 2, "Red", 1.0, False), (1, second, 3, 3, "Orange", 1.0, False),
+            (2, first, 1, 4, "Green", 1.0, False), (2, second, 2, 5, "Red", 1.0, False), (2, second, 3, 6, "GREEN", 1.0, False)]
+    alerts = spark.createDataFrame(
+        rows, "event_id long, updated_at timestamp, episode_id long, alert_id long, alert_level string, severity double, closed boolean")
+    got = {(r.event_id, r.valid_from): (r.valid_to, r.episode_id, r.alert_level) for r in disasters.build_history(alerts).collect()}
+    assert got == {(1, first): (second, 1, "Green"), (1, second): (None, 3, "Orange"), (2, first): (None, 1, "Green")}
