@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hazardlake.functions.text import redact, safe_token
 from hazardlake.plans import fire_batch as fb
 from hazardlake.session import new_run_dir
-from hazardlake.sinks.files import write_named_files
+from hazardlake.sinks.files import ObjectStore, write_named_files
 from hazardlake.sinks.quarantine import envelopes
 from hazardlake.sources import raw_store
 from hazardlake.sources.tables import read_table
@@ -97,16 +97,17 @@ def secret_redaction(spark: SparkSession, data_dir: str,
 class FireLake:
     """One lake folder: raw store, quarantine, Bronze table and its load checkpoint."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, store: ObjectStore | None = None):
         self.spark = spark
         self.root = root or new_run_dir(spark, "fire-lake")
+        self.store = store or ObjectStore(self.root)
         self.bronze_path = f"{self.root}/bronze/{fb.SOURCE_SYSTEM}"
         self.bronze_checkpoint = f"{self.root}/_checkpoints/bronze_{fb.SOURCE_SYSTEM}"
 
     def land_raw(self, manifest: DataFrame) -> DataFrame:
         """Store each written body byte for byte; one result row per object."""
         written = manifest.where(F.col("kind") == "written")
-        result = write_named_files(written, self.root, "response_id", "key", "body")
+        result = write_named_files(written, self.store, "response_id", "key", "body")
         result = result.checkpoint(eager=True)
         return result.join(
             written.select(F.col("response_id").alias("write_id"), "row_count"), "write_id"
@@ -122,7 +123,7 @@ class FireLake:
         env = envelopes(manifest, fb.SOURCE_SYSTEM, secret,
                         rejected_at=F.col("requested_at")).checkpoint(eager=True)
         result = write_named_files(
-            env.withColumn("data", F.encode("json", "UTF-8")), self.root,
+            env.withColumn("data", F.encode("json", "UTF-8")), self.store,
             "response_id", "key", "data").checkpoint(eager=True)
         return env.join(
             result.select(F.col("write_id").alias("response_id"), "error"), "response_id")
@@ -300,46 +301,54 @@ def fire_batch_ingest(spark: SparkSession, data_dir: str, lake_root: str | None
                       secret: str = SAMPLE_FEED_KEY) -> DataFrame:
     """Replay every recorded batch end to end and report one outcome per partition.
 
+    See :func:`ingest_batches`. Works in a fresh lake folder unless ``lake_root`` names one.
+    """
+    return ingest_batches(FireLake(spark, lake_root), _responses(spark, data_dir), secret).drop("errors")
+
+
+def ingest_batches(lake: FireLake, responses: DataFrame, secret: str | None) -> DataFrame:
+    """Ingest recorded batches into a lake; one row per partition with its counts and causes of errors.
+
     Batches run in order of their first request. A partition (batch_id, data_id) whose
-    availability response is invalid gets one error and its area responses are ignored.
-    An area response whose data date an earlier batch already stored is skipped; a date
-    whose write failed is taken from the next batch that holds it. If the stored dates
-    cannot be listed, nothing is fetched and every partition has one error.
+    availability response is invalid, or whose stored dates cannot be listed, gets one error and
+    its area responses are ignored; other partitions go on. An area response is skipped if
+    another batch has stored its data date before: an earlier one in this replay, or any in an earlier run.
+    A date whose write failed is taken from the next batch that holds it.
     Written bodies are landed, rejected bodies quarantined (a failed write is an error),
     new raw files are appended to Bronze, and each batch's verdict is stored under
     ``<lake>/audit/verification``. Rerunning over the same responses and lake changes
     nothing: keys are write-once and Bronze remembers loaded files.
+
+    All decisions are made on rows without bodies; a body is only joined to be written.
     """
-    responses = _masked(_responses(spark, data_dir), secret)
-    lake = FireLake(spark, lake_root)
+    spark = lake.spark
+    responses = _masked(responses, secret)
+    partition = ["batch_id", "data_id"]
     order = fb.batch_order(responses)
-    avail = fb.parse_availability(responses).groupBy("batch_id", "data_id").agg(
-        F.count_if(~F.col("valid")).alias("availability_errors"))
-    routed = fb.route_payloads(responses).join(avail, ["batch_id", "data_id"], "left")
-    candidates = routed.where(F.coalesce("availability_errors", F.lit(0)) == 0).drop(
-        "availability_errors").withColumn("data_date", F.to_date("request_date"))
-    candidates = candidates.checkpoint(eager=True)
-
-    listing = lake.stored_dates()
-    if listing is None:
-        return responses.select("batch_id", "data_id").distinct().select(
-            "batch_id", "data_id", F.lit("error").alias("status"),
-            *(F.lit(n).cast("long").alias(c) for c, n in
-              (("written_count", 0), ("quarantined_count", 0), ("error_count", 1))),
-            F.array().cast("array<string>").alias("skipped_dates"))
-
-    # Dates stored before a batch: written by an earlier batch in this replay, or already
-    # in the store from an earlier or unknown batch. Each pass lands what no earlier batch
-    # has; dates whose write failed count as missing in the next pass.
-    writes = candidates.where(F.col("outcome") == "written").select(
+    bodies = responses.select("response_id", "body")
+    availability = fb.parse_availability(responses)
+    rejected = availability.where(~F.col("valid"))
+    partitions = responses.select(*partition).distinct()
+    listed = raw_store.list_for_partitions(partitions.join(rejected, partition, "left_anti"), lake.store,
+                                           fb.SOURCE_SYSTEM).checkpoint()
+    readable = listed.where(F.col("error").isNull())
+    candidates = fb.route_payloads(responses).drop("body").join(readable.select(*partition), partition, "left_semi") \
+        .withColumn("data_date", F.to_date("request_date")).checkpoint()
+
+    listing = readable.select("data_id", F.explode("stored").alias("s")).select(
+        "data_id", F.try_to_date("s.data_date", "yyyy-MM-dd").alias("data_date"), "s.stored_by_batch").distinct()
+    dated = candidates.select("response_id", *partition, "data_date")
+    found = dated.join(listing, ["data_id", "data_date"]).where(F.col("stored_by_batch") != F.col("batch_id"))
+    found = found.select("response_id").distinct().checkpoint()
+    open_dates = dated.join(found, "response_id", "left_anti")
+
+    # Each pass lands what no earlier batch has; dates whose write failed count as missing in the next pass.
+    writes = candidates.where(F.col("outcome") == "written").join(found, "response_id", "left_anti").select(
         "response_id", "data_id", "data_date", F.col("batch_id").alias("stored_by_batch"))
     landed = spark.createDataFrame([], "response_id long, raw_error string")
     while True:
-        stored = writes.drop("response_id").unionByName(
-            listing.select("data_id", "data_date", "stored_by_batch"))
-        marked = _mark_stored(
-            candidates.select("response_id", "batch_id", "data_id", "data_date"), stored, order)
-        active = candidates.join(marked.where(~F.col("stored")).select("response_id"), "response_id")
+        marked = _mark_stored(open_dates, writes.drop("response_id"), order)
+        active = candidates.join(marked.where(~F.col("stored")).select("response_id"), "response_id").join(bodies, "response_id")
         manifest = fb.object_manifest(active)
         result = lake.land_raw(manifest.join(landed, "response_id", "left_anti")).select(
             "response_id", F.col("error").alias("raw_error")).checkpoint()
@@ -348,45 +357,42 @@ def fire_batch_ingest(spark: SparkSession, data_dir: str, lake_root: str | None
         if failed.isEmpty():
             break
         writes = writes.join(failed, "response_id", "left_anti")
-    skipped = candidates.join(marked.where("stored").select("response_id"), "response_id")
+    skipped = candidates.join(marked.where("stored").select("response_id").unionByName(found), "response_id")
 
     quarantined = lake.quarantine(manifest, secret).select(
         "response_id", F.col("error").alias("quarantine_error"))
     lake.load_bronze()
 
-    o = (active.select("response_id", "batch_id", "data_id", "outcome", "request_date",
-                       "error_reason")
+    o = (active.select("response_id", *partition, "outcome", "request_date", "error_reason")
          .join(landed, "response_id", "left").join(quarantined, "response_id", "left"))
-    final = (F.when((F.col("outcome") == "written") & F.col("raw_error").isNotNull(), F.lit("error"))
-             .when((F.col("outcome") == "quarantined") & F.col("quarantine_error").isNotNull(),
-                   F.lit("error"))
-             .otherwise(F.col("outcome")))
-    events = o.select("batch_id", "data_id", final.alias("outcome"), "request_date",
-                      F.coalesce("error_reason", "raw_error", "quarantine_error").alias("error_reason"))
-    avail_events = fb.parse_availability(responses).where(~F.col("valid")).select(
-        "batch_id", "data_id", F.lit("error").alias("outcome"),
-        F.lit(None).cast("string").alias("request_date"), F.col("reason").alias("error_reason"))
-    all_events = events.unionByName(avail_events)
-    totals = fb.summarize_outcomes(all_events)
+    write_error = F.when(F.col("outcome") == "written", F.col("raw_error")).when(
+        F.col("outcome") == "quarantined", F.col("quarantine_error"))
+    events = o.select(*partition, F.when(write_error.isNotNull(), "error").otherwise(F.col("outcome")).alias("outcome"),
+                      "request_date", F.coalesce("error_reason", write_error).alias("error_reason"))
+    partition_errors = rejected.select(*partition, "reason").unionByName(
+        listed.where(F.col("error").isNotNull()).select(*partition, F.col("error").alias("reason")))
+    all_events = events.unionByName(partition_errors.select(
+        *partition, F.lit("error").alias("outcome"), F.lit(None).cast("string").alias("request_date"),
+        F.col("reason").alias("error_reason")))
+    totals = fb.summarize_outcomes(all_events).checkpoint()
     verdicts = verify_batches(totals, lake.bronze(), responses.select("batch_id").distinct())
     verdicts.write.mode("overwrite").parquet(f"{lake.root}/audit/verification")
 
-    skipped_dates = skipped.groupBy("batch_id", "data_id").agg(
+    skipped_dates = skipped.groupBy(*partition).agg(
         F.sort_array(F.collect_set("request_date")).alias("skipped_dates"))
-    partitions = responses.select("batch_id", "data_id").distinct()
     per_partition = totals.where(F.col("data_id").isNotNull()).select(
-        "batch_id", "data_id", "written_count", "quarantined_count", "error_count")
-    j = partitions.join(per_partition, ["batch_id", "data_id"], "left").join(
-        skipped_dates, ["batch_id", "data_id"], "left")
+        *partition, "written_count", "quarantined_count", "error_count", F.col("error_reasons").alias("errors"))
+    j = partitions.join(per_partition, partition, "left").join(skipped_dates, partition, "left")
     zero = F.lit(0).cast("long")
     err = F.coalesce("error_count", zero)
+    nothing = F.array().cast("array<string>")
     return j.select(
-        "batch_id", "data_id",
+        *partition,
         F.when(err > 0, F.lit("error")).otherwise(F.lit("ok")).alias("status"),
         F.coalesce("written_count", zero).alias("written_count"),
         F.coalesce("quarantined_count", zero).alias("quarantined_count"),
-        err.alias("error_count"),
-        F.coalesce("skipped_dates", F.array().cast("array<string>")).alias("skipped_dates"),
+        err.alias("error_count"), F.coalesce("skipped_dates", nothing).alias("skipped_dates"),
+        F.coalesce("errors", nothing).alias("errors"),
     )
 
 

@@ -10,12 +10,17 @@ Parquet sink partitioned by batch date; no shuffle.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hazardlake.functions.csvcheck import FIRE_COLUMNS
-from hazardlake.functions.text import batch_date
+from hazardlake.functions.text import batch_date, safe_token
+from hazardlake.sinks.files import ObjectStore
 
 # Data ids are stored in lower case.
 RAW_FILE_PATTERN = r"^([a-z0-9._-]+)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
@@ -70,6 +75,34 @@ def list_raw_dates(spark: SparkSession, raw_root: str, source_system: str) -> Da
     )
 
 
+def list_for_partitions(partitions: DataFrame, store: ObjectStore, source_system: str) -> DataFrame:
+    """What every partition (batch_id, data_id) finds stored of its satellite.
+
+    Each partition lists on an executor and fails by itself. Returns batch_id, data_id, ``stored``, an array of
+    (data_date, stored_by_batch), and ``error``, null on success.
+    """
+    folder = f"raw/api/{source_system}"
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for batch_id, data_id, token in pdf.itertuples(index=False):
+                stored, error = [], None
+                try:
+                    for path in store.list_files(folder, batch_id, data_id):
+                        name = re.search(r"/ingest_date=[0-9-]{10}/([^/]+)/([^/]+)_([0-9]{4}-[0-9]{2}-[0-9]{2})[.]csv$", path)
+                        if name and name[2] == token:
+                            stored.append({"data_date": name[3], "stored_by_batch": name[1]})
+                except Exception as exc:  # reported for this partition only
+                    error = f"listing failed: {type(exc).__name__}"
+                rows.append((batch_id, data_id, stored if error is None else [], error))
+            yield pd.DataFrame(rows, columns=["batch_id", "data_id", "stored", "error"])
+
+    names = partitions.select("batch_id", "data_id", safe_token("data_id", lowercase=True).alias("token"))
+    return names.repartition("batch_id", "data_id").mapInPandas(
+        listed, "batch_id string, data_id string, stored array<struct<data_date:string,stored_by_batch:string>>, error string")
+
+
 def raw_path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder exists, checked through the cluster's file system API."""
     jvm = spark.sparkContext._jvm

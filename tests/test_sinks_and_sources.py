@@ -1,13 +1,15 @@
+import datetime as dt
 import glob
 import json
 import os
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from hazardlake.plans import fire_batch as fb
 from hazardlake.plans import fire_jobs as fj
 from hazardlake.sinks.quarantine import envelopes
-from hazardlake.sources.feed import fetch_payloads
+from hazardlake.sources.feed import FetchLimits, SimulatedClock, fetch_attempts, fetch_payloads
 from hazardlake.streaming import bus
 
 
@@ -35,6 +37,36 @@ def test_fetch_redacts_and_isolates_failures(spark):
         assert key not in r.url and (r.error is None or key not in r.error)
 
 
+def test_attempts_keep_waits_and_the_shared_limit(spark):
+    # A made-up feed that answers request n at attempt n % 6 + 1, or never.
+    def answer(request, attempt):
+        if request["response_id"] % 7 == 0:
+            raise TimeoutError("no answer to k3y-made-up")
+        if attempt <= request["response_id"] % 6:
+            return 503, b"busy", None
+        return (200, b"body", None) if request["response_id"] % 5 else (404, b"gone", None)
+
+    limits = FetchLimits(max_starts=50, window_seconds=60.0, tasks=4)
+    start = dt.datetime(2026, 11, 1)
+    rows = fetch_attempts(spark.range(1, 400).withColumnRenamed("id", "response_id"), answer, "k3y-made-up", limits,
+                          SimulatedClock(start)).collect()
+    requests = defaultdict(list)
+    for row in sorted(rows, key=lambda r: r.attempt):
+        requests[row.response_id].append(row)
+    assert set(requests) == set(range(1, 400))
+    for number, tries in requests.items():
+        busy = 4 if number % 7 == 0 else number % 6
+        assert [t.attempt for t in tries] == list(range(1, min(busy + 1, 4) + 1))
+        assert [t.wait_seconds for t in tries] == [0, 0, 2, 4][:len(tries)]
+        assert [t.outcome for t in tries[:-1]] == ["retry"] * (len(tries) - 1)
+        assert tries[-1].outcome == ("ok" if busy < 4 and number % 5 else "failed")
+        assert [t.body for t in tries if t.outcome == "ok"] == [b"body"] * (busy < 4 and number % 5 > 0)
+        assert all((b.started_at - a.started_at).total_seconds() >= b.wait_seconds for a, b in zip(tries, tries[1:]))
+    starts = sorted(row.started_at for row in rows)
+    assert all(b - a > dt.timedelta(seconds=60) for a, b in zip(starts, starts[50:]))
+    assert not any("k3y" in (row.error or "") for row in rows)
+
+
 def test_envelope_sample_is_redacted_and_cut(spark, tmp_path):
     secret = "s3cr3t-made-up"
     body = ("é" * 1500 + secret + "x" * 10).encode() + b"\xff"

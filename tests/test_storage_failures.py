@@ -1,12 +1,13 @@
 """The fire batch when storage fails, and the feed key in plans. All responses are made up."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from hazardlake.functions.csvcheck import FIRE_COLUMNS
 from hazardlake.plans import daily
 from hazardlake.plans import fire_jobs as fj
 from hazardlake.plans.fire_silver import build_silver
-from hazardlake.sources import raw_store
+from hazardlake.sinks.files import ObjectStore
 
 FIRST, SECOND, THIRD = (f"nasa_firms_fires_2026110{d}T060000Z_00000000000{d}" for d in (7, 8, 9))
 BODY = (",".join(FIRE_COLUMNS) + "\n1.5,2.5,300.5,0.4,0.5,2026-11-06,130,N,VIIRS,n,2.0NRT,280.5,3.5,D").encode()
@@ -49,16 +50,33 @@ def test_failed_envelope_is_not_quarantined(spark, tmp_path):
     assert sorted(r.batch_id for r in got) == [SECOND, THIRD]
 
 
-def test_unreadable_listing_is_an_error_of_every_partition(spark, tmp_path, monkeypatch):
-    tables = _three_batches_of_one_date(spark, tmp_path)
-
-    def refuse(*_):
-        raise PermissionError("made up")
-
-    monkeypatch.setattr(raw_store, "raw_path_exists", refuse)
-    got = fj.fire_batch_ingest(spark, tables, lake_root=str(tmp_path / "lake")).collect()
-    assert sorted((r.batch_id, r.status, r.error_count) for r in got) == [(b, "error", 1) for b in (FIRST, SECOND, THIRD)]
-    assert not any((tmp_path / "lake").rglob("*.csv"))
+def test_unreadable_listing_is_an_error_of_its_partition(spark, tmp_path):
+    responses = spark.read.parquet(f"{_three_batches_of_one_date(spark, tmp_path)}/fire_responses.parquet")
+
+    class UnreadableForOne(ObjectStore):
+        def list_files(self, folder, batch_id, data_id):
+            if batch_id == FIRST:
+                raise PermissionError("made up")
+            return super().list_files(folder, batch_id, data_id)
+
+    root = str(tmp_path / "lake")
+    got = {r.batch_id: r for r in fj.ingest_batches(fj.FireLake(spark, root, UnreadableForOne(root)), responses, None).collect()}
+    assert {b: (r.written_count, r.error_count, r.skipped_dates) for b, r in got.items()} == {
+        FIRST: (0, 1, []), SECOND: (1, 0, []), THIRD: (0, 0, ["2026-11-06"])}
+    assert got[FIRST].errors == ["listing failed: PermissionError"]
+    later = {r.batch_id: (r.written_count, r.skipped_dates) for r in
+             fj.ingest_batches(fj.FireLake(spark, root), responses, None).collect()}
+    assert later == {FIRST: (0, ["2026-11-06"]), SECOND: (1, []), THIRD: (0, ["2026-11-06"])}
+    assert len(list((tmp_path / "lake").rglob("*.csv"))) == 1
+
+
+def test_two_writers_of_one_key(tmp_path):
+    one, other = ObjectStore(str(tmp_path)), ObjectStore(str(tmp_path))
+    with ThreadPoolExecutor(8) as pool:
+        errors = list(pool.map(lambda i: (one, other)[i % 2].write("a/b.csv", b"%d" % (i % 2)), range(40)))
+    winner = int((tmp_path / "a/b.csv").read_bytes())
+    assert [e is None for e in errors] == [i % 2 == winner for i in range(40)]
+    assert [f.name for f in (tmp_path / "a").iterdir()] == ["b.csv"]
 
 
 def test_feed_key_is_in_no_plan(spark, small_dir):
