@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -44,3 +44,19 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         else:
             cols.append(F.col(f"_v.{c}").alias(c))
     return agg.select(*cols)
+
+
+def value_before(probes: DataFrame, versions: DataFrame, key: str, at: str, valid_from: str, value: str) -> DataFrame:
+    """Add to every probe row the value in force just before its time ``at``, null if there was none.
+
+    ``versions`` holds (key, valid_from, value). Both sides are sorted together once per key, so many times can
+    be looked up in many versions without pairing them.
+    """
+    asked = probes.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.lit(0).alias("_kind"),
+                          F.lit(None).cast(versions.schema[value].dataType).alias("_value"), F.struct(*probes.columns).alias("_row"))
+    given = versions.select(F.col(key).alias("_key"), F.col(valid_from).alias("_at"), F.lit(1).alias("_kind"),
+                            F.col(value).alias("_value"), F.lit(None).cast(asked.schema["_row"].dataType).alias("_row"))
+    before = Window.partitionBy("_key").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, -1)
+    version = F.last(F.when(F.col("_kind") == 1, F.struct("_value")), ignorenulls=True).over(before)
+    return asked.unionByName(given).withColumn("_version", version).where("_kind = 0").select(
+        "_row.*", F.col("_version._value").alias(value))
