@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -34,6 +35,11 @@ KNOWN_WORD_CHARS = 40
 #: Characters after which a text with runs of white space is cut at the next safe boundary.
 PART_CHARS = 1 << 16
 
+#: Runs of white space longer than this are encoded apart from the pattern, whose matcher would run out of memory.
+LONG_SPACE_CHARS = 1 << 16
+#: White space as the split pattern sees it.
+_SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
 _MIDDLE_SPACE = re.compile(r"\s (?!\S)")
 _SAFE_SPACE = re.compile(r"(?<=\S) ")
 
@@ -54,6 +60,10 @@ class _SpacedWords(dict):
         return ids
 
 
+def _packed(ids: np.ndarray) -> bytes:
+    return ids.astype("<u4", copy=False).tobytes()
+
+
 class ByteBPE:
     """Encoder and decoder for one rank file; ``special_tokens`` maps strings to ids."""
 
@@ -63,11 +73,33 @@ class ByteBPE:
         self.special = dict(special_tokens or {})
         self.encoding = tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
+        # Takes every text as a single piece, as the split pattern does with a run of white space.
+        self.one_piece = tiktoken.Encoding("one piece", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.words = _SpacedWords(self._encode_part)
 
     def _encode_part(self, text: str) -> bytes:
-        ids = self.encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=())
-        return ids.astype("<u4", copy=False).tobytes()
+        if len(text) > LONG_SPACE_CHARS:
+            return b"".join(self._around_long_spaces(text))
+        return self._by_pattern(text)
+
+    def _by_pattern(self, text: str) -> bytes:
+        return _packed(self.encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=()))
+
+    def _around_long_spaces(self, text: str) -> Iterator[bytes]:
+        """Ids of each long run of white space, as one piece, and of the text between them.
+
+        The last character of a run belongs to the text that follows.
+        """
+        at = 0
+        for run in _SPACES.finditer(text):
+            if run.end() - run.start() > LONG_SPACE_CHARS:
+                if at < run.start():
+                    yield self._by_pattern(text[at:run.start()])
+                to = run.end() - (run.end() < len(text))
+                yield _packed(self.one_piece.encode_to_numpy(text[run.start():to]))
+                at = to
+        if at < len(text):
+            yield self._by_pattern(text[at:])
 
     def encode(self, text: str) -> bytes:
         """Packed ids of a text.

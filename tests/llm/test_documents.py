@@ -53,6 +53,18 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(docs, texts):
             assert bytes(row.back) == text.encode()
 
 
+def test_long_white_space_is_encoded_as_the_library_would(monkeypatch):
+    ranks = ByteBPE(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    for space in (" ", "\n", " \n\t", "\u3000"):
+        million = space * 2_000_000
+        for text in (million, f"one{million}two  x", f"{million}  .", f"a {million}"):
+            assert ranks.decode(ranks.encode(text)) == text.encode()
+    monkeypatch.setattr("hazardlake.llm.bpe.LONG_SPACE_CHARS", 6)
+    for space in ("        ", "\n\n\n\n\n\n\n\n", " \n" * 5, "       \x1c    "):
+        for text in (space, f"one{space}two{space}", f"{space}.7", f"a {space}{space}b", f"x{space}\n'll go"):
+            assert np.frombuffer(ranks.encode(text), "<u4").tolist() == ranks.encoding.encode_ordinary(text)
+
+
 @pytest.mark.parametrize("frequent", [0, 20, 1 << 20])
 def test_token_counts_equal_the_library(docs, texts, frequent):
     path = tokenizer_file("word_bpe_49k.json")
