@@ -34,6 +34,8 @@ PROBES = 24
 BUCKET_SIZE = 128
 #: Vectors of one bucket compared in one block.
 BLOCK = 2048
+#: Cosines by matrix product may differ by so much from those computed pair by pair.
+ROUNDING = 1e-12
 
 
 @cache
@@ -129,13 +131,15 @@ def _best(k: int):
         a, b = np.stack(queries["vector"]), np.stack(vectors["vector"])
         scores = (a / np.linalg.norm(a, axis=1, keepdims=True)) @ (b / np.linalg.norm(b, axis=1, keepdims=True)).T
         keep = min(k, len(b))
-        at = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
-        rows = np.repeat(np.arange(len(a)), keep)
-        at = at.ravel()
+        least = -np.partition(-scores, keep - 1, axis=1)[:, keep - 1:keep]
+        rows, at = np.nonzero(scores >= least - ROUNDING)  # more than ``keep`` where scores are tied
         exact = np.einsum("ij,ij->i", a[rows], b[at]) / np.sqrt(
             np.einsum("ij,ij->i", a[rows], a[rows]) * np.einsum("ij,ij->i", b[at], b[at]))
-        return pd.DataFrame({"query": queries["id"].to_numpy()[rows], "id": vectors["id"].to_numpy()[at],
-                             "score": exact.clip(-1, 1)})
+        exact, ids = exact.clip(-1, 1), vectors["id"].to_numpy()[at]
+        order = np.lexsort((ids, -exact, rows))
+        starts = np.searchsorted(rows, np.arange(len(a)))
+        order = order[np.arange(len(order)) - starts[rows] < keep]
+        return pd.DataFrame({"query": queries["id"].to_numpy()[rows[order]], "id": ids[order], "score": exact[order]})
 
     return ranked
 
@@ -164,13 +168,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = TA
     place = F.row_number().over(Window.partitionBy("key").orderBy("id"))
     held = vectors.dropDuplicates(["key", "id"]).withColumn("place", place).where(F.col("place") <= k + 1) \
         .groupBy("key").agg(F.sort_array(F.collect_list("id")).alias("ids"), F.first("vector").alias("vector")) \
-        .checkpoint()
+        .withColumn("id", F.element_at("ids", 1)).checkpoint()
     asked = queries.groupBy("key").agg(F.first("vector").alias("vector"))
     count = held.count()
-    known, asked = (df.select(F.col("key").alias("id"), "vector") for df in (held, asked))
+    # Equal vectors go by the smallest id of theirs, which also decides between tied ones.
+    known, asked = held.select("id", "vector"), asked.select(F.col("key").alias("id"), "vector")
     found = _compared(_coded(known, count, tables), _coded(asked, count, tables, probes), k + 1) \
         .groupBy("query", "id").agg(F.max("score").alias("score")).checkpoint()
-    sizes = held.select(F.col("key").alias("id"), F.size("ids").alias("size"))
+    sizes = held.select("id", F.size("ids").alias("size"))
     enough = found.join(sizes, "id").groupBy("query").agg(F.sum("size").alias("met")).where(F.col("met") > k)
     short = asked.join(enough, F.col("id") == F.col("query"), "left_anti").checkpoint()
     if not short.isEmpty():
@@ -180,8 +185,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = TA
         everywhere = short.withColumn("bucket", F.explode(F.sequence(
             F.size("vector").cast("long") * parts, F.size("vector").cast("long") * parts + parts - 1)))
         found = found.unionByName(_compared(spread, everywhere, k + 1))
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "first")
-    ids = held.select(F.col("key").alias("id"), "ids", F.element_at("ids", 1).alias("first"))
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    ids = held.select("id", "ids")
     ranked = found.groupBy("query", "id").agg(F.max("score").alias("score")).join(ids, "id") \
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1)
     matches = ranked.select(F.col("query").alias("key"), F.struct("score", "ids").alias("match")) \
