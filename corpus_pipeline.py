@@ -5,7 +5,8 @@ Every stage takes the documents that the one before kept, as columns of the tabl
 sequences. :func:`run` writes each stage's result as Parquet and reads it again, so that a
 lost executor never repeats an earlier stage.
 
-An empty table passes through all stages. Null texts are rejected by the first one.
+An empty table passes through all stages. Null texts are rejected by the first one. Rows that repeat both
+id and text end as one.
 """
 
 from __future__ import annotations
@@ -27,29 +28,33 @@ PASSAGE_WORDS = 50
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told; those without a letter go.
 
-    The languages are learned from the labels in ``docs``; without any, all documents stay.
+    The languages are learned from the labels in ``docs``; without any, all documents with a letter stay.
     """
     model = language_id.train(docs, tokenizer_file("piece_bpe_32k.model"))
     if not model.languages:
-        return docs
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
     return language_id.predict(rows, model, ["row"]).where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
 
 
-def one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each distinct text, that of the largest id.
+def _with_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows whose doc_id is one of ``kept``, whatever other columns are called."""
+    rows, ids = docs.select(F.struct(*docs.columns).alias("row")), kept.select(F.col("doc_id").alias("kept"))
+    return rows.join(ids, F.col("row.doc_id").eqNullSafe(F.col("kept")), "left_semi").select("row.*")
 
-    Rows that repeat both id and text stay together.
-    """
-    kept = exact_dedup.mark_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+
+def one_of_each_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each distinct text, that of the largest id."""
+    kept = exact_dedup.mark_copies(docs).where("kept").groupBy("doc_id", "digest").count().checkpoint()
+    rows = _with_ids(docs, kept)
+    # Only a table that repeats whole rows pays for comparing them.
+    return rows if kept.where("count > 1").isEmpty() else rows.dropDuplicates(["doc_id", "text"])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, that of the smallest id."""
     groups = ngram_join.group_similar(docs, SIMILAR_WORDS, SIMILAR_PERCENT)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return _with_ids(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
