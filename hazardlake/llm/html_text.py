@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from hazardlake.sources.tables import read_table
 
 MAX_DEPTH = 150
+#: Longer cells don't widen their column, so that one of them doesn't pad all other rows.
+ALIGNED_CHARS = 60
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is read up to their end tag without looking for tags in it.
@@ -106,7 +108,11 @@ def parse(html: str) -> Element:
             path.append(element)
         return element
 
+    last_end = html.rfind(">")
     while at < len(html):
+        if at > last_end:  # no tag ends from here on, so the rest is text up to an open comment
+            path[-1].children.append(unescape(html[at:].partition("<!--")[0]))
+            break
         token = _TOKEN.match(html, at)
         at = token.end()
         tag = token[2]
@@ -228,7 +234,8 @@ def _table(element: Element) -> str:
                 before.append(render(item))
 
     collect(element)
-    widths = [max(len(line) for cell in column for line in cell) for column in zip_longest(*rows, fillvalue=[""])]
+    widths = [max((len(line) for cell in column for line in cell if len(line) <= ALIGNED_CHARS), default=0)
+              for column in zip_longest(*rows, fillvalue=[""])]
     lines = [text for text in before if text]
     for row in rows:
         for parts in zip_longest(*row, fillvalue=""):
