@@ -57,3 +57,24 @@ def cell_id(lat: Column | str, lon: Column | str, degrees: float = 3.0) -> Colum
     _, cols = grid_shape(degrees)
     key = cell_row(lat, degrees) * cols + cell_col(lon, degrees)
     return F.when(valid_position(lat, lon), key)
+
+
+def box_distance_km(lat: Column | str, lon: Column | str, south: Column | str, north: Column | str,
+                    west: Column | str, east: Column | str) -> Column:
+    """Shortest great-circle distance from a point to a latitude/longitude box, 0 inside it.
+
+    Boxes with ``west`` above ``east`` cross 180 degrees. Level with the box the nearest point lies on the
+    point's own meridian; otherwise on the western or eastern edge, at one of its ends or where a great
+    circle from the point meets the edge at a right angle.
+    """
+    lat, lon, south, north, west, east = map(_c, (lat, lon, south, north, west, east))
+    width = F.when(east - west >= 360, F.lit(360.0)).otherwise(F.pmod(east - west, F.lit(360.0)))
+    level = F.pmod(lon - west, F.lit(360.0)) <= width
+    along = haversine_km(lat, lon, F.greatest(south, F.least(north, lat)), lon)
+
+    def to_edge(edge: Column) -> Column:
+        foot = F.degrees(F.atan2(F.sin(F.radians(lat)), F.cos(F.radians(lat)) * F.cos(F.radians(lon - edge))))
+        return F.least(haversine_km(lat, lon, south, edge), haversine_km(lat, lon, north, edge),
+                       F.when(foot.between(south, north), haversine_km(lat, lon, foot, edge)))
+
+    return F.when(level, along).otherwise(F.least(to_edge(west), to_edge(east)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.geo import cell_id, valid_position
 from hazardlake.operators.latest import latest_per_key
-from hazardlake.operators.proximity import proximity_join
+from hazardlake.operators.proximity import near_boxes, proximity_join
 from hazardlake.operators.regions import assign_regions
 from hazardlake.operators.windows import DAY_US, sessions, trailing_stats
 from hazardlake.session import checkpoint_root
@@ -98,6 +98,21 @@ def quake_vessel_exposure(spark: SparkSession, data_dir: str, as_of: dt.datetime
         "min_distance_km")
 
 
+def region_exposure(quakes: DataFrame, regions: DataFrame, radius_km: float) -> DataFrame:
+    """Earthquakes in or near each usable watched region per day: count, greatest magnitude and least distance."""
+    boxes = regions.where(F.col("active") & ~F.col("deleted") & (F.col("south") < F.col("north")) & (F.col("west") != F.col("east"))) \
+        .select("region_id", "south", "north", "west", "east")
+    near = near_boxes(quakes.select("quake_id", "ts", "lat", "lon", "magnitude"), boxes, radius_km)
+    return near.groupBy(F.col("box_region_id").alias("region_id"), F.to_date("ts").alias("day")).agg(
+        F.count("*").alias("quakes"), F.max("magnitude").alias("max_magnitude"), F.min("distance_km").alias("min_distance_km"))
+
+
+def quake_region_exposure(spark: SparkSession, data_dir: str, min_magnitude: float = 5.0, radius_km: float = 300.0) -> DataFrame:
+    """Significant earthquakes in or near each watched region per day."""
+    quakes = significant_quakes(spark, data_dir, min_magnitude).where(~F.isnan("magnitude"))
+    return region_exposure(quakes, read_table(spark, data_dir, "watch_regions"), radius_km)
+
+
 def latest_eq_alerts(alerts: DataFrame) -> DataFrame:
     """Latest disaster alert row per earthquake event (greatest updated_at, then alert_id)."""
     eq = alerts.where(F.col("event_type") == "EQ").select(

@@ -8,6 +8,7 @@ import os
 
 import duckdb
 import pandas as pd
+from pyspark.sql import Row
 
 FEED_TABLES = (
     "fire_responses", "fire_bronze", "bus_messages", "quake_events", "vessel_positions",
@@ -40,6 +41,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, Row):
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):

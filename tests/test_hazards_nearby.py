@@ -6,8 +6,8 @@ import datetime as dt
 import random
 
 from hazardlake.operators.latest import value_before
-from hazardlake.operators.proximity import proximity_during
-from hazardlake.plans import disasters, encounters
+from hazardlake.operators.proximity import near_boxes, proximity_during
+from hazardlake.plans import disasters, encounters, rivers
 from tests.frames import assert_same, duck
 from tests.test_incremental_and_spatial import _haversine
 
@@ -51,3 +51,30 @@ def test_value_before_takes_touching_versions_apart(spark):
     got = {(r.id, r.at): r.value for r in value_before(probes, versions, "id", "at", "since", "value").collect()}
     assert [got[1, h] for h in hours] == [None, None, "a", "a", None, "b"]
     assert [got[2, h] for h in hours] == [None, "c", "c", "c", "c", "c"] and {got[3, h] for h in hours} == {None}
+
+
+def test_station_health_matches_sql(spark, mid_dir):
+    assert_same(rivers.gauge_station_health(spark, mid_dir), duck(mid_dir), rivers.STATION_HEALTH_SQL)
+
+
+def test_distance_to_boxes_equals_dense_sampling(spark):
+    boxes = [(1, 10.0, 20.0, 170.0, -170.0), (2, 70.0, 90.0, 0.0, 40.0), (3, -5.0, 5.0, -180.0, 180.0), (4, 50.0, 60.0, -10.0, 120.0),
+             (5, -90.0, -80.0, 100.0, 101.0), (6, 84.0, 88.0, -60.0, 60.0)]
+    draw = random.Random(5)
+    points = [(i, draw.uniform(-90, 90), draw.uniform(-180, 180)) for i in range(150)]
+    points += [(200, 89.5, 170.0), (201, -89.0, -80.0), (202, 15.0, 180.0), (203, 15.0, -180.0), (204, 90.0, 5.0), (205, 62.0, 121.0),
+               (206, 86.0, 179.0), (207, 21.0, -169.0)]
+    radius = 1500.0
+    got = {(r.id, r.box_id): r.distance_km for r in near_boxes(
+        spark.createDataFrame(points, "id long, lat double, lon double"),
+        spark.createDataFrame(boxes, "id long, south double, north double, west double, east double"), radius).collect()}
+    for box, south, north, west, east in boxes:
+        width = (east - west) % 360 or 360
+        lats = [south + (north - south) * k / 200 for k in range(201)]
+        for i, lat, lon in points:
+            level = (lon - west) % 360 <= width
+            near = [lon] if level else [west, east]
+            best = min(_haversine(lat, lon, la, lo) for la in [*lats, min(max(lat, south), north)] for lo in near)
+            found = got.get((i, box))
+            assert (found is None) == (best > radius) or abs(best - radius) < 5
+            assert found is None or best - 5 < found <= best + 1e-6
