@@ -78,3 +78,17 @@ def box_distance_km(lat: Column | str, lon: Column | str, south: Column | str, n
                        F.when(foot.between(south, north), haversine_km(lat, lon, foot, edge)))
 
     return F.when(level, along).otherwise(F.least(to_edge(west), to_edge(east)))
+
+
+def place_between(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str,
+                  share: Column) -> tuple[Column, Column]:
+    """Latitude and longitude after a share (0 to 1) of the shorter great circle from one place to another."""
+    angle = haversine_km(lat1, lon1, lat2, lon2) / EARTH_RADIUS_KM
+    apart = F.sin(angle) > 0
+    first = F.when(apart, F.sin((1 - share) * angle) / F.sin(angle)).otherwise(1 - share)
+    second = F.when(apart, F.sin(share * angle) / F.sin(angle)).otherwise(share)
+    (a, b), (c, d) = ((F.radians(_c(lat)), F.radians(_c(lon))) for lat, lon in ((lat1, lon1), (lat2, lon2)))
+    x = first * F.cos(a) * F.cos(b) + second * F.cos(c) * F.cos(d)
+    y = first * F.cos(a) * F.sin(b) + second * F.cos(c) * F.sin(d)
+    z = first * F.sin(a) + second * F.sin(c)
+    return F.degrees(F.atan2(z, F.sqrt(x * x + y * y))), F.degrees(F.atan2(y, x))
