@@ -165,6 +165,17 @@ def test_batch_ingest_rerun_and_no_key(spark, mid_dir, tmp_path):
                 assert key not in f.read(), os.path.join(folder, name)
 
 
+def test_ingest_counts_a_malformed_request_date_as_an_error(spark, tmp_path):
+    """The responses are made up for this test."""
+    window = b"data_id,min_date,max_date\nVIIRS_SNPP_NRT,2026-08-01,2026-11-07"
+    body = (HEADER + "\n" + ROW).encode()
+    rows = [_resp(1, "availability", window), _resp(2, "area", body), _resp(3, "area", body, request_date="20261107"),
+            _resp(4, "area", body, request_date="2026-11-31")]
+    spark.createDataFrame(rows, RESPONSE_SCHEMA).write.parquet(f"{tmp_path}/fire_responses.parquet")
+    got = fj.fire_batch_ingest(spark, str(tmp_path), lake_root=f"{tmp_path}/lake").collect()
+    assert [(r.status, r.written_count, r.error_count, r.skipped_dates) for r in got] == [("error", 1, 2, [])]
+
+
 def test_bronze_load_line_ends_bom_and_quotes(spark, tmp_path):
     import os
 
