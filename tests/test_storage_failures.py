@@ -2,6 +2,7 @@
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 from hazardlake.functions.csvcheck import FIRE_COLUMNS
 from hazardlake.plans import daily
@@ -98,3 +99,16 @@ def test_daily_run_builds_silver_from_the_bronze_it_loaded(spark, small_dir, tmp
     bronze = fj.FireLake(spark, f"{root}/fire_lake").bronze()
     assert rows["silver_fires"] == build_silver(bronze).count() > 0
     assert len(rows) == 19
+
+
+def test_daily_run_goes_on_after_a_malformed_request_date(spark, small_dir, tmp_path):
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for table in Path(small_dir).iterdir():
+        if table.name != "fire_responses.parquet":
+            (tables / table.name).symlink_to(table)
+    responses = spark.read.parquet(f"{small_dir}/fire_responses.parquet")
+    responses.withColumn("request_date", fj.F.regexp_replace("request_date", "^2026-11-08$", "20261108")).write.parquet(
+        f"{tables}/fire_responses.parquet")
+    rows = {r.table_name: r.row_count for r in daily.daily_hazard_refresh(spark, str(tables), f"{tmp_path}/daily").collect()}
+    assert len(rows) == 19 and rows["silver_fires"] > 0
