@@ -146,7 +146,8 @@ def _best(k: int):
 
 def _compared(coded: DataFrame, visits: DataFrame, k: int) -> DataFrame:
     """The k best vectors of every block that a query visits: (query, id, score)."""
-    blocks = coded.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    # Far fewer rows than vectors; without the hint, Spark may broadcast the visits with all their vectors.
+    blocks = F.broadcast(coded.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")))
     block, last = F.pmod("id", "blocks"), F.col("blocks") - 1
     coded = coded.join(blocks, "bucket").select("id", "vector", "bucket", block.alias("block"))
     visits = visits.join(blocks, "bucket").select(
