@@ -176,6 +176,7 @@ def pack(docs: DataFrame, rank_file: str, capacity: int = 1024) -> DataFrame:
             for batch in batches:
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                     yield from packer.add(doc_id, bpe.encode(text.as_py() or "") + end)
+            bpe.words.clear()  # the Python worker lives on and serves other steps
             yield from packer.finish()
 
         return _rows(sequences(), TaskContext.get().partitionId() << 33)

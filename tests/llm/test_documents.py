@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hazardlake.llm import exact_dedup, language_id, ngram_join, packing, substring_dedup, token_counts, toxicity
-from hazardlake.llm.bpe import ByteBPE, decode, encode
+from hazardlake.llm.bpe import ByteBPE, decode, encode, load_bpe
 from hazardlake.llm.tokenizer_files import tokenizer_file
 from hazardlake.llm.words import hash_words
 
@@ -268,3 +268,15 @@ def test_pipeline_on_sample_documents(spark, small_dir):
         docs = stage(spark, docs, small_dir)
         assert docs.columns == source.columns
     assert 0.8 * source.count() < docs.count() < source.count()
+
+
+def test_packing_leaves_no_words_in_python_workers(spark):
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    docs = spark.range(200, numPartitions=4).selectExpr("id AS doc_id", "concat('some words and number ', id) AS text")
+    assert packing.pack(docs, ranks).count() >= 200
+
+    def known(parts):
+        for part in parts:
+            yield part.assign(id=len(load_bpe(ranks, packing.SPECIAL_TOKENS).words))
+
+    assert {r.id for r in spark.range(8, numPartitions=4).mapInPandas(known, "id long").collect()} == {0}
