@@ -41,6 +41,30 @@ def test_date_of_a_failed_write_comes_from_the_next_batch(spark, tmp_path):
     assert got == {FIRST: ("error", 0, 1, []), SECOND: ("ok", 1, 0, []), THIRD: ("ok", 0, 0, ["2026-11-06"])}
 
 
+def test_many_failed_writes_of_a_date_take_no_further_jobs(spark, tmp_path):
+    responses = spark.read.parquet(f"{_three_batches_of_one_date(spark, tmp_path)}/fire_responses.parquet")
+    jobs = []
+    for refused in ((), (FIRST, SECOND)):
+
+        class Refusing(ObjectStore):
+            refused_batches = refused
+
+            def write(self, key, data):
+                if any(batch in key for batch in self.refused_batches):
+                    raise OSError("made up")
+                return super().write(key, data)
+
+        root = str(tmp_path / f"lake-{len(refused)}")
+        spark.sparkContext.setJobGroup(root, "ingest")
+        got = {r.batch_id: (r.written_count, r.error_count, len(r.skipped_dates)) for r in
+               fj.ingest_batches(fj.FireLake(spark, root, Refusing(root)), responses, None).collect()}
+        assert got == ({FIRST: (0, 1, 0), SECOND: (0, 1, 0), THIRD: (1, 0, 0)} if refused else
+                       {FIRST: (1, 0, 0), SECOND: (0, 0, 1), THIRD: (0, 0, 1)})
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(root)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] < jobs[0] + 10
+
+
 def test_failed_envelope_is_not_quarantined(spark, tmp_path):
     tables = _three_batches_of_one_date(spark, tmp_path, BODY + b",one field too many")
     lake = tmp_path / "lake"
