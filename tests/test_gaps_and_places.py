@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,3 +60,19 @@ def test_brackets_equal_a_search_over_all_reports(spark, mid_dir):
                 want[q.quake_id, vessel] = (min(after) - max(before)).total_seconds()
     got = {(r.quake_id, r.vessel_id): r.bracket_seconds for r in snapshots.places_at(quakes, positions).collect()}
     assert got.keys() == want.keys() and all(math.isclose(got[k], want[k]) for k in want) and got
+
+
+def test_places_near_a_quake_are_those_of_a_search_everywhere(spark):
+    """Made-up vessels on short and very long ways, over the pole and over 180 degrees, with copies of reports."""
+    draw, start = random.Random(8), dt.datetime(2026, 11, 1)
+    spots = [(0.0, 179.5), (1.0, -179.0), (89.0, 10.0), (88.0, -170.0), (0.5, 178.0), (-40.0, 20.0), (30.0, 100.0)]
+    reports = [(i, i % 9, start + dt.timedelta(hours=draw.randrange(60)), start, *draw.choice(spots)) for i in range(250)]
+    quakes = spark.createDataFrame([(i, start + dt.timedelta(minutes=30 * draw.randrange(120)), *draw.choice(spots)) for i in range(80)],
+                                   "quake_id long, ts timestamp, lat double, lon double")
+    positions = spark.createDataFrame(reports + reports[:50], "position_id long, vessel_id long, ts timestamp, arrived_at timestamp, "
+                                      "lat double, lon double")
+    everywhere = snapshots.places_at(quakes, positions).collect()
+    near = snapshots.places_at(quakes, positions, radius_km=300.0)
+    assert sorted(near.collect()) == sorted(r for r in everywhere if r.distance_km <= 300) and 0 < near.count() < len(everywhere)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
