@@ -43,6 +43,14 @@ def test_interval_join_equals_brute_force(spark):
     assert len(got) == len(want) and {(r.p_id, r.b_id) for r in got} == want
 
 
+def test_observations_of_a_busy_cell_are_streamed(spark):
+    zones = spark.createDataFrame([(1, 0.0, 0.0, START, START)], "zone long, lat double, lon double, valid_from timestamp, valid_to timestamp")
+    points = spark.createDataFrame([(1, 0.0, 0.0, START)], "point long, lat double, lon double, ts timestamp")
+    plan = proximity_during(zones, points, 300.0, START)._jdf.queryExecution().executedPlan().toString()
+    sides = plan.split("SortMergeJoin", 1)[1]
+    assert sides.index("AS b_point") < sides.index("AS p_zone")
+
+
 def test_value_before_takes_touching_versions_apart(spark):
     hours = [START + dt.timedelta(hours=h) for h in range(6)]
     versions = spark.createDataFrame([(1, hours[1], "a"), (1, hours[3], None), (1, hours[4], "b"), (2, hours[0], "c")],
