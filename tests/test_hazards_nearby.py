@@ -22,6 +22,12 @@ def test_vessel_encounters_match_sql(spark, mid_dir):
     assert_same(encounters.vessel_hazard_encounters(spark, mid_dir), duck(mid_dir), encounters.VESSEL_ENCOUNTERS_SQL)
 
 
+def test_encounters_are_summed_without_grouping_all_pairs_by_position(spark, small_dir):
+    plan = encounters.vessel_hazard_encounters(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    above = plan[next(i for i, line in enumerate(plan) if "Union" in line) - 1]
+    assert "Aggregate [hazard_type" in above and "position_id" not in above
+
+
 def test_interval_join_equals_brute_force(spark):
     draw = random.Random(3)
 
